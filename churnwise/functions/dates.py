@@ -14,6 +14,14 @@ def lit_date(value: dt.date | str) -> Column:
     return F.lit(value)
 
 
+def shift_months(d: dt.date, months: int) -> dt.date:
+    """A Python date moved by whole calendar months, the day clamped to the month's end."""
+    index = d.year * 12 + d.month - 1 + months
+    year, month = divmod(index, 12)
+    following = dt.date(year + (month + 1) // 12, (month + 1) % 12 + 1, 1)
+    return dt.date(year, month + 1, min(d.day, (following - dt.timedelta(days=1)).day))
+
+
 def month_start(d: Column) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(d, "month")
