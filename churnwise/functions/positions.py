@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.settings import checkpoint_dir
+
 
 def with_global_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based position of each row in the order ``order_by``.
@@ -14,6 +16,7 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     its place inside the partition. Only one row per partition reaches the small offsets table,
     so no task ever holds more than its own partition. The order must be total (no ties).
     """
+    checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order_by)
         .withColumn("_pid", F.spark_partition_id())
