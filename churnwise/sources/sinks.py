@@ -29,3 +29,10 @@ def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Name a result for SQL users (``spark.sql('SELECT * FROM name')``)."""
     df.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
