@@ -41,9 +41,9 @@ def churn_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
 
 def risk_tier_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return risk.risk_tier_summary(
-        risk_features(spark, data_dir, as_of), risk_features_true_totals(spark, data_dir, as_of)
-    )
+    t = read_tables(spark, data_dir, *CHILD_TABLES)
+    return risk.risk_tier_summary(t["customers"], t["subscriptions"], t["usage_metrics"], t["payments"],
+                                  as_of_date(spark, as_of))
 
 
 def top_at_risk_customers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
