@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.joins import join_checked
 from churnwise.functions.positions import with_global_position
 from churnwise.operators.accrual import accrued_charges
 from churnwise.operators.quality import orphan_keys, repeated_keys
@@ -40,7 +41,7 @@ def _flag_keys(df: DataFrame, keys: DataFrame, cols: list[str], flag: str) -> Da
     """Mark rows whose key appears in ``keys``; a left join that adaptive execution broadcasts
     when the key set turns out small, and splits by skew when it does not."""
     marked = keys.select(*cols).withColumn(flag, F.lit(True))
-    return df.join(marked, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return join_checked(df, marked, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def row_rules(table: str) -> list[tuple[str, Column]]:
@@ -92,7 +93,7 @@ def _keep_first(df: DataFrame, key: list[str], order: str, rule: str) -> DataFra
         .where(F.col("_n") > 1)
         .select(*key, "_first")
     )
-    out = df.join(first, key, "left")
+    out = join_checked(df, first, key, "left")
     loser = (F.size(F.col(REJECT_RULES)) == 0) & F.col("_first").isNotNull() & (F.col(order) > F.col("_first"))
     return out.withColumn(
         REJECT_RULES, F.when(loser, F.array_append(F.col(REJECT_RULES), F.lit(rule))).otherwise(F.col(REJECT_RULES))
@@ -181,7 +182,7 @@ def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_custome
         .select("email", F.col("_first.received_at").alias("received_at"), F.col("_first.request_id").alias("request_id"))
     )
     inserted = fresh.where(F.col("email").isNull()).unionByName(
-        fresh.join(firsts, ["email", "received_at", "request_id"], "left_semi")
+        join_checked(fresh, firsts, ["email", "received_at", "request_id"], "left_semi")
     )
     placed = with_global_position(inserted, [F.col("received_at"), F.col("request_id")], "_pos")
     out = placed.withColumn("customer_id", F.lit(max_customer_id) + F.col("_pos")).withColumn(

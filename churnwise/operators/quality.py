@@ -4,7 +4,7 @@ Parquet tables cannot enforce NOT NULL, keys, foreign keys or CHECK rules, so ea
 query. Row-level rules (NULLs, ranges, categories, widths, dates) are narrow filters evaluated in
 one scan per table. Key rules aggregate first: duplicate keys are counted with map-side partial
 aggregation, and foreign keys are checked on the distinct child keys, so only the few orphan
-keys travel back to the child rows (as a broadcast once the runtime size is known).
+keys travel back to the child rows (broadcast when a count shows they are few).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import lit_date
+from churnwise.functions.joins import join_checked
 from churnwise.functions.text import normalized_email
 from churnwise.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, RANGES, UNIQUE_KEYS, WIDTHS, WAREHOUSE_TABLES, key_column
 
@@ -137,7 +138,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for child, fk, parent, pk in FOREIGN_KEYS:
         missing = orphan_keys(tables[child], fk, tables[parent], pk).select(F.col("_k").alias(fk))
-        rows = tables[child].join(missing, fk, "left_semi")
+        rows = join_checked(tables[child], missing, fk, "left_semi")
         parts.append(rows.select(
             F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
             _row_id(child).alias("row_id"), F.col(fk).cast("long").alias("missing_id"),
@@ -243,7 +244,8 @@ def email_case_collisions(customers: DataFrame) -> DataFrame:
     groups = emails.groupBy("normalized_email").agg(
         F.count_distinct("email").alias("_spellings"), F.count(F.lit(1)).alias("accounts")
     ).where(F.col("_spellings") >= 2)
-    return emails.join(groups, "normalized_email").select("normalized_email", "customer_id", "email", "accounts")
+    return join_checked(emails, groups, "normalized_email").select(
+        "normalized_email", "customer_id", "email", "accounts")
 
 
 # Reference SQL -----------------------------------------------------------------------------
