@@ -173,8 +173,11 @@ def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_custome
     cols = SCHEMAS["customers"].fieldNames()
     batch = requests.distinct()
     valid = _screen(batch, row_rules("signup_requests")).where(F.size(F.col(REJECT_RULES)) == 0).drop(REJECT_RULES)
-    taken = customers.where(F.col("email").isNotNull()).select("email").distinct()
-    fresh = valid.join(taken, "email", "left_anti")
+    # Only the batch's own emails are looked up among the customers, so the customers table is
+    # scanned against a small broadcast set instead of being shuffled for every batch.
+    asked = valid.where(F.col("email").isNotNull()).select("email").distinct()
+    taken = join_checked(customers.where(F.col("email").isNotNull()).select("email"), asked, "email", "left_semi")
+    fresh = join_checked(valid, taken.distinct(), "email", "left_anti")
     firsts = (
         fresh.where(F.col("email").isNotNull())
         .groupBy("email")

@@ -12,7 +12,6 @@ snapshot or another warehouse without code changes:
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,8 +67,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def state_dir(spark: SparkSession, name: str) -> str:
     """A per-job folder inside the checkpoint folder, for streaming progress and staging."""
     return f"{checkpoint_dir(spark)}/churnwise/{name}"
-
-
-def local_scratch() -> str:
-    """A fresh folder for local runs; only used when no shared folder is configured."""
-    return tempfile.mkdtemp(prefix="churnwise-", dir=os.environ.get("TMPDIR", None))

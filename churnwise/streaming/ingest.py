@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.loading import row_rules
 from churnwise.operators.risk import features_from_metrics, recent_cutoff
 from churnwise.schemas import SCHEMAS
-from churnwise.sources.sinks import replace_partition
+from churnwise.sources.sinks import path_exists, replace_partition
 from churnwise.sources.tables import stream_source_path
 
 BATCH = "batch_id"
@@ -51,6 +51,13 @@ def _append(df: DataFrame, path: str, checkpoint: str):
             .outputMode("append").trigger(availableNow=True).start())
 
 
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The committed rows of a file sink; empty when the feed has produced no batch yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _keyed_updates(df: DataFrame, path: str, checkpoint: str):
     """Write each batch's changed keys into its own batch partition (replaced on replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,14 +67,31 @@ def _keyed_updates(df: DataFrame, path: str, checkpoint: str):
             .outputMode("update").trigger(availableNow=True).start())
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table behind a per-key update log: each key's row from its latest batch."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+    """The current table behind a per-key update log: each key's row from its latest batch.
+
+    Reading groups the whole log by key; a periodic rewrite of the log into one batch (for
+    example with ``compact_updates``) keeps that cost proportional to the number of keys.
+    """
+    if not path_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_updates(spark: SparkSession, path: str, keys: list[str], target: str) -> None:
+    """Write the current rows of an update log to ``target`` as a single batch 0.
+
+    ``target`` must be a new folder (never the log being read); pointing readers at it, and the
+    stream at a fresh log, bounds the log's size.
+    """
+    replace_partition(latest_per_key(spark, path, keys).withColumn(BATCH, F.lit(0).cast("long")), target, BATCH)
+
+
 def _with_customer_check(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Adds ``_known``: whether customer_id is present in the customers table (stream-static join)."""
     known = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_known", F.lit(True))
@@ -98,7 +122,7 @@ def ingest_payments(spark: SparkSession, source: str, customers: DataFrame, out:
         _append(accepted, f"{out}/payments", f"{checkpoint}/payments"),
         _append(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine"),
     )
-    return spark.read.parquet(f"{out}/payments")
+    return read_sink(spark, f"{out}/payments", SCHEMAS["payments"])
 
 
 def ingest_usage(spark: SparkSession, source: str, customers: DataFrame, out: str, checkpoint: str,
@@ -125,7 +149,8 @@ def ingest_usage(spark: SparkSession, source: str, customers: DataFrame, out: st
         _keyed_updates(best, f"{out}/usage_updates", f"{checkpoint}/usage"),
         _append(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine"),
     )
-    return latest_per_key(spark, f"{out}/usage_updates", ["customer_id", "record_date"]).select(*cols)
+    return latest_per_key(spark, f"{out}/usage_updates", ["customer_id", "record_date"],
+                          best.schema).select(*cols)
 
 
 def payment_status_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -135,7 +160,7 @@ def payment_status_totals(spark: SparkSession, source: str, out: str, checkpoint
     totals = feed.dropDuplicates(["payment_id"]).groupBy("payment_status").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
     run_to_end(_keyed_updates(totals, f"{out}/status_updates", f"{checkpoint}/status"))
-    return latest_per_key(spark, f"{out}/status_updates", ["payment_status"])
+    return latest_per_key(spark, f"{out}/status_updates", ["payment_status"], totals.schema)
 
 
 def daily_usage_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -154,7 +179,7 @@ def daily_usage_totals(spark: SparkSession, source: str, out: str, checkpoint: s
         F.count("satisfaction_score").alias("n_sat"),
     )
     run_to_end(_keyed_updates(per, f"{out}/day_updates", f"{checkpoint}/days"))
-    current = latest_per_key(spark, f"{out}/day_updates", ["record_date", "customer_id"])
+    current = latest_per_key(spark, f"{out}/day_updates", ["record_date", "customer_id"], per.schema)
     return current.groupBy("record_date").agg(
         F.sum("rows").alias("usage_rows"),
         F.count("customer_id").alias("customers"),
@@ -218,12 +243,13 @@ def risk_feature_stream(spark: SparkSession, sources: dict[str, str], customers:
         aggs.append(fn(name).alias(name))
     running = merged.groupBy("customer_id").agg(*aggs)
     run_to_end(_keyed_updates(running, f"{out}/customer_updates", f"{checkpoint}/customers"))
-    return current_risk_features(spark, f"{out}/customer_updates", customers, as_of)
+    return current_risk_features(spark, f"{out}/customer_updates", customers, as_of, running.schema)
 
 
-def current_risk_features(spark: SparkSession, updates: str, customers: DataFrame, as_of: dt.date) -> DataFrame:
+def current_risk_features(spark: SparkSession, updates: str, customers: DataFrame, as_of: dt.date,
+                          schema=None) -> DataFrame:
     """Features from the latest per-customer aggregates of the risk-feature stream."""
-    current = latest_per_key(spark, updates, ["customer_id"]).withColumn(
+    current = latest_per_key(spark, updates, ["customer_id"], schema).withColumn(
         "paperless", F.when(F.col("paperless").isNotNull(), F.col("paperless") == 1)
     )
     base = customers.select(
