@@ -32,3 +32,12 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     out = tagged.join(F.broadcast(offsets), "_pid")
     inner = F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return out.withColumn(name, F.col("_offset") + inner + 1).drop("_pid", "_row", "_offset")
+
+
+def assign_ids(df: DataFrame, order_by: list[Column], name: str, start: int = 1) -> DataFrame:
+    """Surrogate keys ``start, start + 1, ...`` in the order ``order_by`` (a total order).
+
+    Keys follow the data's order, not its partitioning, so a rerun assigns the same keys.
+    """
+    return with_global_position(df, order_by, "_position").withColumn(
+        name, F.col("_position") + (start - 1)).drop("_position")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
-from churnwise.functions.positions import with_global_position
+from churnwise.functions.positions import assign_ids
 from churnwise.operators.accrual import accrued_charges
 from churnwise.operators.quality import orphan_keys, repeated_keys
 from churnwise.schemas import DEFAULTS, DOMAINS, NOT_NULL, SCHEMAS, WIDTHS
@@ -161,6 +161,25 @@ def screen_payments(payments: DataFrame, customers: DataFrame) -> Screened:
     return _split(df, cols)
 
 
+def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+    """The rows of ``batch`` an INSERT ... ON CONFLICT (key) DO NOTHING would add to ``target``.
+
+    A row is inserted when its key is NULL (NULL never conflicts), or when neither a target row
+    nor an earlier batch row in ``order_by`` order holds the key, so per key the first batch row
+    wins. Only the batch's own keys are looked up in the target, as a broadcast set when small.
+    """
+    asked = batch.where(F.col(key).isNotNull()).select(key).distinct()
+    taken = join_checked(target.where(F.col(key).isNotNull()).select(key), asked, key, "left_semi")
+    fresh = join_checked(batch, taken.distinct(), key, "left_anti")
+    firsts = (
+        fresh.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(F.struct(*order_by)).alias("_first"))
+        .select(key, *[F.col(f"_first.{c}").alias(c) for c in order_by])
+    )
+    return fresh.where(F.col(key).isNull()).unionByName(join_checked(fresh, firsts, [key, *order_by], "left_semi"))
+
+
 def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_customer_id: int) -> DataFrame:
     """New accounts from a sign-up batch, inserted only if their email is absent (insert if absent).
 
@@ -173,22 +192,9 @@ def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_custome
     cols = SCHEMAS["customers"].fieldNames()
     batch = requests.distinct()
     valid = _screen(batch, row_rules("signup_requests")).where(F.size(F.col(REJECT_RULES)) == 0).drop(REJECT_RULES)
-    # Only the batch's own emails are looked up among the customers, so the customers table is
-    # scanned against a small broadcast set instead of being shuffled for every batch.
-    asked = valid.where(F.col("email").isNotNull()).select("email").distinct()
-    taken = join_checked(customers.where(F.col("email").isNotNull()).select("email"), asked, "email", "left_semi")
-    fresh = join_checked(valid, taken.distinct(), "email", "left_anti")
-    firsts = (
-        fresh.where(F.col("email").isNotNull())
-        .groupBy("email")
-        .agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
-        .select("email", F.col("_first.received_at").alias("received_at"), F.col("_first.request_id").alias("request_id"))
-    )
-    inserted = fresh.where(F.col("email").isNull()).unionByName(
-        join_checked(fresh, firsts, ["email", "received_at", "request_id"], "left_semi")
-    )
-    placed = with_global_position(inserted, [F.col("received_at"), F.col("request_id")], "_pos")
-    out = placed.withColumn("customer_id", F.lit(max_customer_id) + F.col("_pos")).withColumn(
+    inserted = insert_if_absent(customers, valid, "email", ["received_at", "request_id"])
+    placed = assign_ids(inserted, [F.col("received_at"), F.col("request_id")], "customer_id", max_customer_id + 1)
+    out = placed.withColumn(
         "created_at", F.col("received_at")
     ).withColumn("country", F.coalesce(F.col("country"), F.lit(DEFAULTS["customers"]["country"])))
     return out.select(*[F.col(c).cast(SCHEMAS["customers"][c].dataType) for c in cols])

@@ -37,6 +37,45 @@ def _row_id(table: str) -> Column:
     return F.col(key_column(table)).cast("long")
 
 
+# Building blocks: each returns the offending rows of one table --------------------------------
+
+def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows leaving any of ``cols`` NULL."""
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return df.where(cond)
+
+
+def check_unique(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key (no NULL part) is held by more than one row."""
+    return join_checked(df, repeated_keys(df, key).select(*key), key, "left_semi")
+
+
+def check_references(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key matches no parent row."""
+    missing = orphan_keys(child, fk, parent, pk).select(F.col("_k").alias(fk))
+    return join_checked(child, missing, fk, "left_semi")
+
+
+def check_rule(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows for which ``predicate`` is false; NULL passes, as in a CHECK constraint."""
+    return df.where(~F.coalesce(predicate, F.lit(True)))
+
+
+def check_domain(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Rows whose non-NULL ``col`` is not exactly one of ``values``."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))
+
+
+def check_width(df: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """Rows with any text column longer than its width in characters."""
+    cond = F.lit(False)
+    for c, n in widths.items():
+        cond = cond | F.coalesce(F.length(c) > n, F.lit(False))
+    return df.where(cond)
+
+
 # Row-level rules ---------------------------------------------------------------------------
 
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -137,8 +176,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose foreign key matches no parent row; NULL keys pass."""
     parts = []
     for child, fk, parent, pk in FOREIGN_KEYS:
-        missing = orphan_keys(tables[child], fk, tables[parent], pk).select(F.col("_k").alias(fk))
-        rows = join_checked(tables[child], missing, fk, "left_semi")
+        rows = check_references(tables[child], fk, tables[parent], pk)
         parts.append(rows.select(
             F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
             _row_id(child).alias("row_id"), F.col(fk).cast("long").alias("missing_id"),

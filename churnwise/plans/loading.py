@@ -2,7 +2,7 @@
 
 Every load replaces its output (never appends), so a rerun or a run restarted after a failure
 leaves the same tables. Outputs live under ``<warehouse>/warehouse/<table>`` and
-``<warehouse>/warehouse/quarantine/<table>``.
+``<warehouse>/warehouse/quarantine/<table>``; usage and payments are partitioned by month.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import lifetime, loading, risk
-from churnwise.schemas import WAREHOUSE_TABLES
+from churnwise.functions.dates import month_start
+from churnwise.schemas import SCHEMAS, WAREHOUSE_TABLES
 from churnwise.settings import as_of_date, warehouse_dir
 from churnwise.sources.sinks import publish_view, replace_partition, write_table
 from churnwise.sources.tables import read_tables
@@ -21,12 +22,25 @@ def _root(spark: SparkSession, output_dir: str | None) -> str:
     return (output_dir or warehouse_dir(spark)) + "/warehouse"
 
 
+# The monthly tables are stored partitioned by month, so date filters prune whole folders.
+MONTH_PARTITIONS = {"usage_metrics": ("record_month", "record_date"), "payments": ("payment_month", "payment_date")}
+
+
 def _write(spark: SparkSession, screened: loading.Screened, root: str, table: str) -> DataFrame:
-    write_table(screened.accepted, f"{root}/{table}")
+    """Write the accepted rows and the quarantine; returns the loaded table as stored."""
+    accepted, partition_by = screened.accepted, None
+    if table in MONTH_PARTITIONS:
+        column, source = MONTH_PARTITIONS[table]
+        accepted, partition_by = accepted.withColumn(column, month_start(F.col(source))), [column]
+    write_table(accepted, f"{root}/{table}", partition_by)
     write_table(screened.rejected, f"{root}/quarantine/{table}")
     return spark.read.parquet(f"{root}/{table}")
 
 
+def _declared(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*SCHEMAS[table].fieldNames())
+
+
 def _screen_all(raw: dict[str, DataFrame], as_of) -> dict[str, loading.Screened]:
     """Screen every table; key and reference checks look at the input tables as given."""
     return {
@@ -52,7 +66,7 @@ def _load_one(spark: SparkSession, data_dir: str, table: str, as_of=None, output
         "usage_metrics": lambda: loading.screen_usage(raw["usage_metrics"], raw["customers"]),
         "payments": lambda: loading.screen_payments(raw["payments"], raw["customers"]),
     }[table]()
-    return _write(spark, screen, _root(spark, output_dir), table)
+    return _declared(_write(spark, screen, _root(spark, output_dir), table), table)
 
 
 def load_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,3 +33,12 @@ def test_report_reads_only_its_columns(spark, small_dir):
 def test_child_aggregates_are_partial_before_the_shuffle(spark, small_dir):
     plan = physical(risk_jobs.risk_features(spark, small_dir))
     assert plan.count("partial_count") >= 3
+
+
+def test_published_features_prune_usage_months(spark, small_dir, scratch_dir):
+    from churnwise.plans import loading as loading_jobs
+
+    loading_jobs.full_refresh_warehouse(spark, small_dir, output_dir=scratch_dir).collect()
+    plan = physical(spark.table("customer_risk_features"))
+    assert "PartitionFilters: [isnotnull(record_month" in plan and "record_month" in plan
+    assert ">= 2026-07-01)]" in plan
