@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.dates import lit_date
 from churnwise.functions.numeric import mean_decimal, pct, round_ratio
-from churnwise.operators.oracle import sql_pct, sql_round_ratio
+from churnwise.operators.oracle import sql_pct, sql_round_ratio, sql_whole_months
 
 LTV_COLUMNS = ["customer_id", "customer_name", "customer_segment", "signup_date"]
 
@@ -125,10 +125,14 @@ CUSTOMER_LTV_SQL = _ltv_sql("subscriptions")
 CHURN_BY_SEGMENT_SQL = _churn_sql("customer_segment")
 CHURN_BY_STATE_SQL = _churn_sql("state")
 
-_ACCRUED = """(SELECT customer_id, subscription_id, monthly_charges, churn_date,
-  CAST(monthly_charges * GREATEST(1, ((year(COALESCE(churn_date, DATE '2026-10-01')) - year(start_date)) * 12
-     + month(COALESCE(churn_date, DATE '2026-10-01')) - month(start_date)
-     - CASE WHEN day(COALESCE(churn_date, DATE '2026-10-01')) < day(start_date) THEN 1 ELSE 0 END) % 12)
-     AS DECIMAL(10,2)) AS total_charges
-  FROM subscriptions)"""
-SEGMENT_CHURN_REPORT_SQL = _churn_sql("customer_segment", _ACCRUED)
+def _accrued_sql(component: bool) -> str:
+    """Subscriptions with total_charges recomputed as of the snapshot, in DuckDB SQL."""
+    months = sql_whole_months("start_date", "COALESCE(churn_date, DATE '2026-10-01')")
+    billed = f"({months}) % 12" if component else months
+    width = "10,2" if component else "12,2"
+    return (f"(SELECT customer_id, subscription_id, monthly_charges, churn_date, "
+            f"CAST(monthly_charges * GREATEST(1, {billed}) AS DECIMAL({width})) AS total_charges FROM subscriptions)")
+
+
+SEGMENT_CHURN_REPORT_SQL = _churn_sql("customer_segment", _accrued_sql(True))
+CHURN_BY_SEGMENT_ALL_MONTHS_SQL = _churn_sql("customer_segment", _accrued_sql(False))

@@ -50,3 +50,16 @@ def segment_churn_report(spark: SparkSession, data_dir: str, as_of=None, output_
     accrued = spark.read.parquet(f"{out}/subscriptions")
     ltv = publish_view(spark, lifetime.customer_ltv(t["customers"], accrued, as_of), "customer_ltv")
     return publish_view(spark, lifetime.churn_analysis(ltv, "customer_segment"), "churn_analysis")
+
+
+def churn_by_segment_all_months(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The segment churn report with revenue accrued over every elapsed month.
+
+    The long-standing accrual bills only the month field of the elapsed time; this report
+    recomputes each contract's charges counting all months, so lifetime value is not
+    understated for contracts older than a year.
+    """
+    as_of = as_of_date(spark, as_of)
+    t = read_tables(spark, data_dir, "customers", "subscriptions")
+    accrued = accrual.accrue_total_charges(t["subscriptions"], as_of, months="total")
+    return lifetime.churn_analysis(lifetime.customer_ltv(t["customers"], accrued, as_of), "customer_segment")

@@ -1,7 +1,7 @@
 """Jobs paired with the reference SQL that states their result, for the comparison tests."""
 
-from churnwise.operators import accrual, calendar, lifetime, loading, quality, reports, risk
-from churnwise.plans import analytics, loading as loading_jobs, quality as quality_jobs, reports as report_jobs
+from churnwise.operators import accrual, builders, calendar, lifetime, loading, quality, reports, risk
+from churnwise.plans import analytics, builders as builder_jobs, loading as loading_jobs, quality as quality_jobs, reports as report_jobs
 from churnwise.plans import calendar as calendar_jobs, risk as risk_jobs, streaming as stream_jobs
 from churnwise.streaming import results
 
@@ -10,6 +10,7 @@ BATCH_PAIRS = {
     "customer_ltv": (analytics.customer_ltv, lifetime.CUSTOMER_LTV_SQL),
     "churn_by_segment": (analytics.churn_by_segment, lifetime.CHURN_BY_SEGMENT_SQL),
     "churn_by_state": (analytics.churn_by_state, lifetime.CHURN_BY_STATE_SQL),
+    "churn_by_segment_all_months": (analytics.churn_by_segment_all_months, lifetime.CHURN_BY_SEGMENT_ALL_MONTHS_SQL),
     "accrue_total_charges": (analytics.accrue_total_charges, accrual.ACCRUED_CHARGES_SQL),
     "accrue_total_charges_all_months": (analytics.accrue_total_charges_all_months,
                                         accrual.ACCRUED_CHARGES_ALL_MONTHS_SQL),
@@ -57,6 +58,7 @@ BATCH_PAIRS = {
     "load_payments": (loading_jobs.load_payments, loading.LOAD_PAYMENTS_SQL),
     "merge_signup_requests": (loading_jobs.merge_signup_requests, loading.MERGE_SIGNUP_REQUESTS_SQL),
     "full_refresh_warehouse": (loading_jobs.full_refresh_warehouse, loading.FULL_REFRESH_WAREHOUSE_SQL),
+    "synthetic_payments": (builder_jobs.synthetic_payments, builders.SYNTHETIC_PAYMENTS_SQL),
 }
 
 STREAM_PAIRS = {
