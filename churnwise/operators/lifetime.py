@@ -15,22 +15,30 @@ LTV_COLUMNS = ["customer_id", "customer_name", "customer_segment", "signup_date"
 
 
 def subscription_totals(subscriptions: DataFrame) -> DataFrame:
-    """Per customer: contract count, revenue, charge sums and the latest churn date.
+    """Per customer: distinct contracts, revenue, charge sums and the latest churn date.
 
-    One partial aggregate per task before the shuffle on customer_id, so a customer holding a
-    large share of all contracts costs one row per task, not one per contract.
+    Two levels: first per (customer_id, subscription_id), shuffled on both so one customer's
+    contracts spread over all tasks, then per customer with map-side partial aggregation. A
+    customer holding a large share of all contracts never lands whole in one task, which a
+    single distinct aggregate (shuffled on customer_id alone) would do.
     """
-    return (
+    per_contract = (
         subscriptions.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "subscription_id")
         .agg(
-            F.count_distinct("subscription_id").alias("total_subscriptions"),
-            F.sum("total_charges").alias("total_revenue"),
-            F.sum("monthly_charges").alias("_sum_monthly"),
-            F.count("monthly_charges").alias("_n_monthly"),
-            F.max("churn_date").alias("last_churn_date"),
+            F.sum("total_charges").alias("rev"),
+            F.sum("monthly_charges").alias("sum_m"),
+            F.count("monthly_charges").alias("n_m"),
+            F.max("churn_date").alias("churn"),
         )
     )
+    return per_contract.groupBy("customer_id").agg(
+        F.count("subscription_id").alias("total_subscriptions"),
+        F.sum("rev").alias("total_revenue"),
+        F.sum("sum_m").alias("_sum_monthly"),
+        F.sum("n_m").alias("_n_monthly"),
+        F.max("churn").alias("last_churn_date"),
+    )
 
 
 def customer_ltv(
