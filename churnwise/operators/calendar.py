@@ -128,11 +128,13 @@ def monthly_recurring_revenue(subscriptions: DataFrame, as_of: dt.date) -> DataF
         month_start(F.col("churn_date")).alias("m1"),
         "monthly_charges",
     )
+    calendar = _month_calendar(s.agg(F.min("m0").alias("first")), dt.date(as_of.year, as_of.month, 1))
+    # A contract churning in or before its start month is never live, so it has no events.
+    s = s.where(F.col("m1").isNull() | (F.col("m1") > F.col("m0")))
     starts = s.select(F.col("m0").alias("month"), F.lit(1).alias("dn"), F.col("monthly_charges").alias("dm"))
-    ends = s.where(F.col("m1") > F.col("m0")).select(
+    ends = s.where(F.col("m1").isNotNull()).select(
         F.col("m1").alias("month"), F.lit(-1).alias("dn"), (-F.col("monthly_charges")).alias("dm")
     )
-    calendar = _month_calendar(s.agg(F.min("m0").alias("first")), dt.date(as_of.year, as_of.month, 1))
     out = _running(calendar, starts.unionByName(ends), {"dn": "live_subscriptions", "dm": "mrr"})
     return out.select(
         "month", F.col("live_subscriptions").cast("long"),

@@ -36,8 +36,10 @@ def _key_part(v):
         return (0, "")
     if isinstance(v, bool):
         return (1, str(v))
-    if isinstance(v, (int, float, Decimal)):
-        return (2, f"{float(v):+.6e}")
+    if isinstance(v, (int, Decimal)):
+        return (2, Decimal(v))
+    if isinstance(v, float):
+        return (2, Decimal(f"{v:.9g}") if math.isfinite(v) else Decimal(0))
     return (3, str(v))
 
 
