@@ -76,6 +76,17 @@ def check_width(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     return df.where(cond)
 
 
+def check_decimal_fit(df: DataFrame, cols: list[str], precision: int = 10, scale: int = 2) -> DataFrame:
+    """Rows with a non-NULL number that does not fit decimal(precision, scale).
+
+    ``try_cast`` turns such a value NULL instead of failing, so the test needs no exception.
+    """
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | (F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({precision},{scale})").isNull())
+    return df.where(cond)
+
+
 # Row-level rules ---------------------------------------------------------------------------
 
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs paired with the reference SQL that states their result, for the comparison tests."""
 
-from churnwise.operators import accrual, builders, calendar, lifetime, loading, quality, reports, risk
+from churnwise.operators import accrual, builders, calendar, modelling, lifetime, loading, quality, reports, risk
 from churnwise.plans import analytics, builders as builder_jobs, loading as loading_jobs, quality as quality_jobs, reports as report_jobs
-from churnwise.plans import calendar as calendar_jobs, risk as risk_jobs, streaming as stream_jobs
+from churnwise.plans import calendar as calendar_jobs, modelling as model_jobs, risk as risk_jobs, streaming as stream_jobs
 from churnwise.streaming import results
 
 BATCH_PAIRS = {
@@ -59,6 +59,9 @@ BATCH_PAIRS = {
     "merge_signup_requests": (loading_jobs.merge_signup_requests, loading.MERGE_SIGNUP_REQUESTS_SQL),
     "full_refresh_warehouse": (loading_jobs.full_refresh_warehouse, loading.FULL_REFRESH_WAREHOUSE_SQL),
     "synthetic_payments": (builder_jobs.synthetic_payments, builders.SYNTHETIC_PAYMENTS_SQL),
+    "synthetic_subscriptions": (builder_jobs.synthetic_subscriptions, builders.SYNTHETIC_SUBSCRIPTIONS_SQL),
+    "synthetic_usage_metrics": (builder_jobs.synthetic_usage_metrics, builders.SYNTHETIC_USAGE_METRICS_SQL),
+    "prepare_training_set": (model_jobs.prepare_training_set, modelling.PREPARE_TRAINING_SET_SQL),
 }
 
 STREAM_PAIRS = {

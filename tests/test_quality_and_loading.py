@@ -159,3 +159,19 @@ def test_signup_merge_appends_each_request_once(spark, small_dir, scratch_dir):
     assert emails.count() == base_dupes
     ids = [r.customer_id for r in first]
     assert len(ids) == len(set(ids))
+
+
+def test_building_blocks(spark):
+    # Made-up rows in a wider decimal, as a raw extract might deliver them.
+    df = spark.createDataFrame(
+        [(1, "12345678901234567890", "100000000.00", "Basic", 18),
+         (2, "123456789012345678901", "99999999.99", "Gold", 101),
+         (3, None, None, None, None)],
+        "id long, phone string, amount string, segment string, age int",
+    ).withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    assert [r.id for r in quality.check_decimal_fit(df, ["amount"]).collect()] == [1]
+    assert [r.id for r in quality.check_width(df, {"phone": 20}).collect()] == [2]
+    assert [r.id for r in quality.check_domain(df, "segment", ["Basic"]).collect()] == [2]
+    assert [r.id for r in quality.check_rule(df, F.col("age").between(18, 100)).collect()] == [2]
+    assert [r.id for r in quality.check_not_null(df, ["phone"]).collect()] == [3]
+    assert sorted(r.id for r in quality.check_unique(df.unionByName(df.where("id = 1")), ["id"]).collect()) == [1, 1]
