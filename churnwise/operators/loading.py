@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.joins import join_checked
 from churnwise.functions.positions import assign_ids
 from churnwise.operators.accrual import accrued_charges
+from churnwise.operators.oracle import sql_list
 from churnwise.operators.quality import orphan_keys, repeated_keys
 from churnwise.schemas import DEFAULTS, DOMAINS, NOT_NULL, SCHEMAS, WIDTHS
 
@@ -194,9 +195,8 @@ def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_custome
     valid = _screen(batch, row_rules("signup_requests")).where(F.size(F.col(REJECT_RULES)) == 0).drop(REJECT_RULES)
     inserted = insert_if_absent(customers, valid, "email", ["received_at", "request_id"])
     placed = assign_ids(inserted, [F.col("received_at"), F.col("request_id")], "customer_id", max_customer_id + 1)
-    out = placed.withColumn(
-        "created_at", F.col("received_at")
-    ).withColumn("country", F.coalesce(F.col("country"), F.lit(DEFAULTS["customers"]["country"])))
+    out = (placed.withColumn("created_at", F.col("received_at"))
+           .withColumn("country", F.coalesce(F.col("country"), F.lit(DEFAULTS["customers"]["country"]))))
     return out.select(*[F.col(c).cast(SCHEMAS["customers"][c].dataType) for c in cols])
 
 
@@ -204,8 +204,6 @@ def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_custome
 
 def _sql_ok(table: str) -> str:
     """A predicate true when a row passes the single-row rules of ``table``."""
-    from churnwise.operators.quality import _sql_list
-
     required = ["customer_name", "signup_date"] if table == "signup_requests" else list(NOT_NULL.get(table, []))
     if table == "usage_metrics":
         required.append("customer_id")
@@ -217,7 +215,7 @@ def _sql_ok(table: str) -> str:
     if table == "subscriptions":
         conds.append("COALESCE(end_date >= start_date, true)")
     domains = DOMAINS.get("customers" if table == "signup_requests" else table, {})
-    conds += [f"({c} IS NULL OR {c} IN ({_sql_list(v)}))" for c, v in domains.items()]
+    conds += [f"({c} IS NULL OR {c} IN ({sql_list(v)}))" for c, v in domains.items()]
     conds += [f"COALESCE(length({c}) <= {n}, true)" for c, n in WIDTHS.get(table, {}).items()]
     return " AND ".join(conds)
 

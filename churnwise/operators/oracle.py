@@ -29,3 +29,8 @@ def sql_pct(part: str, whole: str) -> str:
 def sql_whole_months(start: str, end: str) -> str:
     return (f"((year({end}) - year({start})) * 12 + month({end}) - month({start}) "
             f"- CASE WHEN day({end}) < day({start}) THEN 1 ELSE 0 END)")
+
+
+def sql_list(values: list[str]) -> str:
+    """A SQL IN-list of string literals."""
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.dates import lit_date
 from churnwise.functions.joins import join_checked
 from churnwise.functions.text import normalized_email
+from churnwise.operators.oracle import sql_list
 from churnwise.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, RANGES, UNIQUE_KEYS, WIDTHS, WAREHOUSE_TABLES, key_column
 
 
@@ -334,13 +335,9 @@ SELECT 'subscriptions', 'end_before_start', subscription_id, strftime(end_date,
 FROM subscriptions WHERE end_date < start_date"""
 
 
-def _sql_list(values: list[str]) -> str:
-    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
-
-
 DOMAIN_VIOLATIONS_SQL = _sql_union([
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({key_column(t)} AS BIGINT) AS row_id, {c} AS bad_value "
-    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)})"
+    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({sql_list(v)})"
     for t, cols in DOMAINS.items() for c, v in cols.items()
 ])
 
@@ -365,7 +362,7 @@ def _validate_sql() -> str:
         if t == "subscriptions":
             parts.append("SELECT 'subscriptions', 'range:end_date', COUNT(*) FILTER (WHERE end_date < start_date) FROM subscriptions")
         for c, v in DOMAINS.get(t, {}).items():
-            parts.append(f"SELECT '{t}', 'domain:{c}', COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)})) FROM {t}")
+            parts.append(f"SELECT '{t}', 'domain:{c}', COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({sql_list(v)})) FROM {t}")
         for c, n in WIDTHS.get(t, {}).items():
             parts.append(f"SELECT '{t}', 'width:{c}', COUNT(*) FILTER (WHERE length({c}) > {n}) FROM {t}")
     for c, fk, p, pk in FOREIGN_KEYS:
