@@ -29,6 +29,7 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
     )
+    # One row per partition of ``tagged``, so the broadcast is bounded by the partition count.
     out = tagged.join(F.broadcast(offsets), "_pid")
     inner = F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return out.withColumn(name, F.col("_offset") + inner + 1).drop("_pid", "_row", "_offset")

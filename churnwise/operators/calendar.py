@@ -111,7 +111,8 @@ def _month_calendar(first: DataFrame, last_month: dt.date) -> DataFrame:
 def _running(calendar: DataFrame, events: DataFrame, sums: dict[str, str]) -> DataFrame:
     """Running sums of the monthly event totals over a calendar of months."""
     per_month = events.groupBy("month").agg(*[F.sum(src).alias(src) for src in sums])
-    # The calendar has one row per month, so this ordered window runs over a few hundred rows.
+    # One row per distinct event month: bounded by the calendar (at most 12 per year of dates),
+    # not by the data, so both the broadcast and the ordered window stay small.
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = calendar.join(F.broadcast(per_month), "month", "left")
     return joined.select("month", *[F.sum(F.coalesce(F.col(src), F.lit(0))).over(w).alias(dst)
@@ -164,6 +165,7 @@ def monthly_churn_rate(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
     first = s.agg(F.add_months(F.min("m0"), 1).alias("first"))
     calendar = _month_calendar(first, dt.date(as_of.year, as_of.month, 1))
     per_month = events.groupBy("month").agg(F.sum("dn").alias("dn"), F.sum("dc").alias("dc"))
+    # At most one row per calendar month, as in _running.
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = calendar.join(F.broadcast(per_month), "month", "left")
     out = joined.select(
