@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import lifetime, loading, risk
+from churnwise.operators import lifetime, loading, quality, risk
 from churnwise.functions.dates import month_start
 from churnwise.schemas import SCHEMAS, WAREHOUSE_TABLES
 from churnwise.settings import as_of_date, warehouse_dir
@@ -93,15 +93,20 @@ def _count(df: DataFrame, table: str, kind: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "n")
 
 
-def full_refresh_warehouse(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+def full_refresh_warehouse(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None,
+                           require_valid: bool = False) -> DataFrame:
     """Rebuild every loaded table, quarantine and published view from scratch.
 
     Returns one row per table with the rows read, loaded and quarantined. Repeated deliveries
     of a payment are dropped without quarantine, so for payments rows_read also covers them.
+    With ``require_valid`` the input is validated first and any violation stops the load
+    before anything is written.
     """
     as_of = as_of_date(spark, as_of)
     root = _root(spark, output_dir)
     raw = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
+    if require_valid:
+        quality.assert_valid(quality.validate_tables(raw))
     for name in ("customer_ltv", "churn_analysis", "customer_risk_features"):
         spark.catalog.dropTempView(name)
     loaded = {t: _write(spark, s, root, t) for t, s in _screen_all(raw, as_of).items()}

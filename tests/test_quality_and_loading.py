@@ -175,3 +175,11 @@ def test_building_blocks(spark):
     assert [r.id for r in quality.check_rule(df, F.col("age").between(18, 100)).collect()] == [2]
     assert [r.id for r in quality.check_not_null(df, ["phone"]).collect()] == [3]
     assert sorted(r.id for r in quality.check_unique(df.unionByName(df.where("id = 1")), ["id"]).collect()) == [1, 1]
+
+
+def test_strict_refresh_stops_on_violations(spark, small_dir, scratch_dir):
+    import os
+
+    with pytest.raises(ValueError):
+        loading_jobs.full_refresh_warehouse(spark, small_dir, output_dir=scratch_dir, require_valid=True)
+    assert not os.path.exists(os.path.join(scratch_dir, "warehouse"))
