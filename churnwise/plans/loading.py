@@ -2,7 +2,7 @@
 
 Every load replaces its output (never appends), so a rerun or a run restarted after a failure
 leaves the same tables. Outputs live under ``<warehouse>/warehouse/<table>`` and
-``<warehouse>/warehouse/quarantine/<table>``; usage and payments are partitioned by month.
+``<warehouse>/warehouse/quarantine/<table>``; usage and payments are written sorted by date.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import lifetime, loading, quality, risk
-from churnwise.functions.dates import month_start
 from churnwise.schemas import SCHEMAS, WAREHOUSE_TABLES
 from churnwise.settings import as_of_date, warehouse_dir
 from churnwise.sources.sinks import publish_view, replace_partition, write_table
@@ -22,17 +21,18 @@ def _root(spark: SparkSession, output_dir: str | None) -> str:
     return (output_dir or warehouse_dir(spark)) + "/warehouse"
 
 
-# The monthly tables are stored partitioned by month, so date filters prune whole folders.
-MONTH_PARTITIONS = {"usage_metrics": ("record_month", "record_date"), "payments": ("payment_month", "payment_date")}
+# The monthly tables are written with each task's rows sorted by date, so the Parquet row
+# groups cover narrow date ranges and a pushed-down date filter skips most of them. Sorting
+# within tasks needs no shuffle and adds no files, unlike a layout partitioned by month.
+DATE_ORDER = {"usage_metrics": "record_date", "payments": "payment_date"}
 
 
 def _write(spark: SparkSession, screened: loading.Screened, root: str, table: str) -> DataFrame:
     """Write the accepted rows and the quarantine; returns the loaded table as stored."""
-    accepted, partition_by = screened.accepted, None
-    if table in MONTH_PARTITIONS:
-        column, source = MONTH_PARTITIONS[table]
-        accepted, partition_by = accepted.withColumn(column, month_start(F.col(source))), [column]
-    write_table(accepted, f"{root}/{table}", partition_by)
+    accepted = screened.accepted
+    if table in DATE_ORDER:
+        accepted = accepted.sortWithinPartitions(DATE_ORDER[table])
+    write_table(accepted, f"{root}/{table}")
     write_table(screened.rejected, f"{root}/quarantine/{table}")
     return spark.read.parquet(f"{root}/{table}")
 

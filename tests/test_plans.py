@@ -35,10 +35,17 @@ def test_child_aggregates_are_partial_before_the_shuffle(spark, small_dir):
     assert plan.count("partial_count") >= 3
 
 
-def test_published_features_prune_usage_months(spark, small_dir, scratch_dir):
+def test_published_features_push_the_lookback_to_loaded_usage(spark, small_dir, scratch_dir):
     from churnwise.plans import loading as loading_jobs
 
     loading_jobs.full_refresh_warehouse(spark, small_dir, output_dir=scratch_dir).collect()
     plan = physical(spark.table("customer_risk_features"))
-    assert "PartitionFilters: [isnotnull(record_month" in plan and "record_month" in plan
-    assert ">= 2026-07-01)]" in plan
+    assert "GreaterThanOrEqual(record_date,2026-07-01)" in plan
+    from pyspark.sql import functions as F
+
+    stored = spark.read.parquet(f"{scratch_dir}/warehouse/usage_metrics").select(
+        F.input_file_name().alias("file"), "record_date").collect()
+    per_file = {}
+    for r in stored:
+        per_file.setdefault(r.file, []).append(r.record_date)
+    assert per_file and all(days == sorted(days) for days in per_file.values())
