@@ -70,3 +70,15 @@ def test_rerun_without_new_files_changes_nothing(spark, small_dir, scratch_dir):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     raw = read_table(spark, small_dir, "payments").count()
     assert 0 < quarantined < raw
+
+
+def test_compaction_keeps_the_current_rows(spark, small_dir, scratch_dir):
+    out, ck = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "checkpoint")
+    landing = os.path.join(scratch_dir, "landing")
+    land(spark, small_dir, "payments", landing, range(CHUNKS))
+    before = sorted(map(tuple, ingest.payment_status_totals(spark, landing, out, ck, 1).collect()), key=repr)
+    compacted = os.path.join(scratch_dir, "compacted")
+    ingest.compact_updates(spark, os.path.join(out, "status_updates"), ["payment_status"], compacted)
+    after = sorted(map(tuple, ingest.latest_per_key(spark, compacted, ["payment_status"]).collect()), key=repr)
+    assert before == after
+    assert spark.read.parquet(compacted).select("batch_id").distinct().count() == 1
