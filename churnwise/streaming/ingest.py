@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.loading import row_rules
 from churnwise.operators.risk import features_from_metrics, recent_cutoff
 from churnwise.schemas import SCHEMAS
+from churnwise.settings import checkpoint_dir
 from churnwise.sources.sinks import path_exists, replace_partition
 from churnwise.sources.tables import stream_source_path
 
@@ -93,8 +94,15 @@ def compact_updates(spark: SparkSession, path: str, keys: list[str], target: str
 
 
 def _with_customer_check(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Adds ``_known``: whether customer_id is present in the customers table (stream-static join)."""
-    known = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_known", F.lit(True))
+    """Adds ``_known``: whether customer_id is present in the customers table (stream-static join).
+
+    The distinct customer ids are computed once, when the stream starts, and checkpointed, so a
+    micro-batch joins against stored keys instead of re-aggregating the customers table.
+    """
+    checkpoint_dir(customers.sparkSession)
+    known = (customers.where(F.col("customer_id").isNotNull())
+             .select(F.col("customer_id").alias("_cid")).distinct()
+             .withColumn("_known", F.lit(True)).checkpoint())
     joined = feed.join(known, feed["customer_id"] == known["_cid"], "left").drop("_cid")
     return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
