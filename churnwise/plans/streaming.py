@@ -1,9 +1,9 @@
 """Streaming jobs run over a data folder: each table file is the feed of appended rows.
 
 Every job keeps its checkpoint and its tables together under
-``<spark.checkpoint.dir>/churnwise/<job>-<data tag>``: rerunning the job on the same feed
-resumes from its checkpoint (files already processed are not read again), and a fresh
-checkpoint always comes with fresh tables.
+``<spark.checkpoint.dir>/churnwise/<job>-<tag>``, the tag naming the data folder and the
+library version. Rerunning the job on the same feed resumes from its checkpoint (files already
+processed are not read again), and a fresh checkpoint always comes with fresh tables.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise import __version__
 from churnwise.settings import as_of_date, state_dir
 from churnwise.sources.tables import read_table, table_path
 from churnwise.streaming import ingest
@@ -20,7 +21,9 @@ from churnwise.streaming import ingest
 def _root(spark: SparkSession, job: str, data_dir: str, root: str | None) -> str:
     if root:
         return root
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    # Keyed by the feed and the library version, so a new version never resumes state it
+    # cannot read.
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return state_dir(spark, f"{job}-{tag}")
 
 
