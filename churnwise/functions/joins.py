@@ -22,10 +22,13 @@ def join_checked(df: DataFrame, other: DataFrame, on, how: str = "inner",
                  max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """``df.join(other, on, how)``, broadcasting ``other`` only when its row count allows it.
 
-    ``materialize=False`` skips the checkpoint for a side that is a plain table scan.
+    The limit is the session setting ``churnwise.broadcast.maxRows`` when present, else
+    ``max_rows``. ``materialize=False`` skips the checkpoint for a side that is a plain table scan.
     """
+    spark = other.sparkSession
+    limit = int(spark.conf.get("churnwise.broadcast.maxRows", str(max_rows)))
     if materialize:
-        checkpoint_dir(other.sparkSession)
+        checkpoint_dir(spark)
         other = other.checkpoint()
-    side = F.broadcast(other) if other.count() <= max_rows else other
+    side = F.broadcast(other) if other.count() <= limit else other
     return df.join(side, on, how)

@@ -7,6 +7,7 @@ snapshot or another warehouse without code changes:
 * ``churnwise.warehouse.dir``: root folder for written tables; defaults to
   ``spark.sql.warehouse.dir``.
 * ``spark.checkpoint.dir``: shared folder for checkpoints and streaming progress.
+* ``churnwise.broadcast.maxRows``: largest derived key set a join broadcasts (default 2,000,000).
 """
 
 from __future__ import annotations
@@ -51,11 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     see the folder.
     """
     conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
+    path = (conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

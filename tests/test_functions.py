@@ -92,3 +92,20 @@ def test_global_position_is_dense_and_independent_of_partitioning(spark):
         df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
         got = {(r.a, r.b): r.pos for r in with_global_position(df, [F.col("a"), F.col("b")], "pos").collect()}
         assert got == expect
+
+
+def test_checked_join_falls_back_to_a_shuffle_join_beyond_the_limit(spark):
+    from churnwise.functions.joins import join_checked
+
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    keys = spark.range(0, 5000, 7).withColumnRenamed("id", "k")
+    small = join_checked(big, keys, "k", "left_semi", max_rows=10_000)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = join_checked(big, keys, "k", "left_semi", max_rows=10)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert small.count() == large.count() == 715
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
