@@ -29,6 +29,7 @@ def join_checked(df: DataFrame, other: DataFrame, on, how: str = "inner",
     limit = int(spark.conf.get("churnwise.broadcast.maxRows", str(max_rows)))
     if materialize:
         checkpoint_dir(spark)
-        other = other.checkpoint()
+        # The count below is the action that writes the checkpoint.
+        other = other.checkpoint(eager=False)
     side = F.broadcast(other) if other.count() <= limit else other
     return df.join(side, on, how)
