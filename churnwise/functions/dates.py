@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def lit_date(value: dt.date | str) -> Column:
+    """A date literal from a date or an ISO string."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

@@ -27,6 +27,7 @@ def billed_months(start: Column, churn: Column, as_of: dt.date, months: str = "c
 
 
 def accrued_charges(subs: DataFrame, as_of: dt.date, months: str = "component") -> Column:
+    """The accrued total_charges column for a subscriptions frame."""
     precision = 10 if months == "component" else 12
     n = billed_months(subs["start_date"], subs["churn_date"], as_of, months)
     return (subs["monthly_charges"] * n).cast(T.DecimalType(precision, 2))

@@ -102,6 +102,7 @@ def _keep_first(df: DataFrame, key: list[str], order: str, rule: str) -> DataFra
 
 
 def screen_services(services: DataFrame) -> Screened:
+    """Service rules and the unique id; rejected rows keep their broken rules."""
     cols = SCHEMAS["services"].fieldNames()
     df = _with_duplicate_flag(services, "service_id")
     df = _screen(df, row_rules("services") + [("unique:service_id", F.col("_dup"))])

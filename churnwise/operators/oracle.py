@@ -23,10 +23,12 @@ def sql_round_ratio(num: str, den: str, places: int, precision: int, num_scale:
 
 
 def sql_pct(part: str, whole: str) -> str:
+    """100 * part / whole as decimal(5,2), half away from zero, in DuckDB SQL."""
     return sql_round_ratio(f"100 * ({part})", whole, 2, 5)
 
 
 def sql_whole_months(start: str, end: str) -> str:
+    """Whole months from start to end, in DuckDB SQL."""
     return (f"((year({end}) - year({start})) * 12 + month({end}) - month({start}) "
             f"- CASE WHEN day({end}) < day({start}) THEN 1 ELSE 0 END)")
 

@@ -11,15 +11,18 @@ from churnwise.sources.tables import read_tables
 
 
 def customer_ltv(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One row per customer: contracts, revenue to date, mean charge, churn status and tenure."""
     t = read_tables(spark, data_dir, "customers", "subscriptions")
     return lifetime.customer_ltv(t["customers"], t["subscriptions"], as_of_date(spark, as_of))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Churn rate, mean lifetime value and mean tenure per customer segment."""
     return lifetime.churn_analysis(customer_ltv(spark, data_dir, as_of), "customer_segment")
 
 
 def churn_by_state(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The segment churn report grouped by the customer's state."""
     t = read_tables(spark, data_dir, "customers", "subscriptions")
     ltv = lifetime.customer_ltv(t["customers"], t["subscriptions"], as_of_date(spark, as_of),
                                 keep=["customer_name", "state", "signup_date"])
@@ -27,11 +30,13 @@ def churn_by_state(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def accrue_total_charges(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each contract's accrued charges under the month-field billing rule."""
     subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]
     return accrual.accrual_report(subs, as_of_date(spark, as_of), months="component")
 
 
 def accrue_total_charges_all_months(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each contract's accrued charges counting every elapsed month."""
     subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]
     return accrual.accrual_report(subs, as_of_date(spark, as_of), months="total")
 

@@ -18,16 +18,19 @@ SEED = 42
 
 
 def synthetic_subscriptions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Seeded synthetic contracts, one per customer of the data folder."""
     customers = read_tables(spark, data_dir, "customers")["customers"]
     return builders.build_subscriptions(customers.where(F.col("signup_date").isNotNull()), SEED,
                                         as_of_date(spark, as_of))
 
 
 def synthetic_usage_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Seeded synthetic monthly usage for the subscriptions of the data folder."""
     t = read_tables(spark, data_dir, "subscriptions", "services")
     return builders.build_usage(t["subscriptions"], t["services"], SEED, as_of_date(spark, as_of))
 
 
 def synthetic_payments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Seeded synthetic monthly payments for the subscriptions of the data folder."""
     subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]
     return builders.build_payments(subs, SEED, as_of_date(spark, as_of))

@@ -70,22 +70,27 @@ def _load_one(spark: SparkSession, data_dir: str, table: str, as_of=None, output
 
 
 def load_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated load of the service catalog, with a quarantine of rejected rows."""
     return _load_one(spark, data_dir, "services", output_dir=output_dir)
 
 
 def load_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated load of customer accounts (unique email), with a quarantine."""
     return _load_one(spark, data_dir, "customers", output_dir=output_dir)
 
 
 def load_subscriptions(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Validated load of contracts with charges accrued as of the snapshot date."""
     return _load_one(spark, data_dir, "subscriptions", as_of, output_dir)
 
 
 def load_usage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated load of usage keeping one row per customer and date, with a quarantine."""
     return _load_one(spark, data_dir, "usage_metrics", output_dir=output_dir)
 
 
 def load_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated load of payments with repeated deliveries collapsed, with a quarantine."""
     return _load_one(spark, data_dir, "payments", output_dir=output_dir)
 
 

@@ -22,14 +22,17 @@ def _features(spark: SparkSession, data_dir: str, as_of, fanout: str) -> DataFra
 
 
 def risk_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per-customer risk features and tier, totals inflated by the join fan-out."""
     return _features(spark, data_dir, as_of, "joined")
 
 
 def risk_features_true_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per-customer risk features and tier with true totals."""
     return _features(spark, data_dir, as_of, "none")
 
 
 def risk_features_subscribers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Subscribers-only risk features, rounded and not imputed."""
     t = read_tables(spark, data_dir, *CHILD_TABLES)
     return risk.subscriber_risk_features(
         t["customers"], t["subscriptions"], t["usage_metrics"], t["payments"], as_of_date(spark, as_of)
@@ -37,24 +40,29 @@ def risk_features_subscribers(spark: SparkSession, data_dir: str, as_of=None) ->
 
 
 def churn_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Churned against retained customers: count, mean spend, mean satisfaction."""
     return risk.churn_distribution(risk_features(spark, data_dir, as_of))
 
 
 def risk_tier_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Customers, churn share and satisfaction per tier, with and without fan-out."""
     t = read_tables(spark, data_dir, *CHILD_TABLES)
     return risk.risk_tier_summary(t["customers"], t["subscriptions"], t["usage_metrics"], t["payments"],
                                   as_of_date(spark, as_of))
 
 
 def top_at_risk_customers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The 100 high-risk customers paying the most per month."""
     return risk.top_at_risk(risk_features(spark, data_dir, as_of), 100)
 
 
 def evaluate_risk_tiers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The rule-based tier scored as a churn predictor."""
     return risk.evaluate_tiers(risk_features(spark, data_dir, as_of))
 
 
 def retention_value_from_tiers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Money kept by saving the high-risk customers."""
     features = risk_features(spark, data_dir, as_of)
     flagged = features.where(F.col("risk_category") == risk.HIGH).select("customer_id")
     subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]

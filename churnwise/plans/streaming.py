@@ -28,28 +28,33 @@ def _root(spark: SparkSession, job: str, data_dir: str, root: str | None) -> str
 
 
 def stream_payments_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream payments into an exactly-once, de-duplicated table with a quarantine."""
     r = _root(spark, "payments_ingest", data_dir, root)
     return ingest.ingest_payments(spark, table_path(data_dir, "payments"), read_table(spark, data_dir, "customers"),
                                   f"{r}/tables", f"{r}/checkpoint")
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream usage into a table keeping the smallest metric per customer and date."""
     r = _root(spark, "usage_ingest", data_dir, root)
     return ingest.ingest_usage(spark, table_path(data_dir, "usage_metrics"), read_table(spark, data_dir, "customers"),
                                f"{r}/tables", f"{r}/checkpoint")
 
 
 def stream_payment_status_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running distinct payments and amounts per status over the payment feed."""
     r = _root(spark, "payment_status_totals", data_dir, root)
     return ingest.payment_status_totals(spark, table_path(data_dir, "payments"), f"{r}/tables", f"{r}/checkpoint")
 
 
 def stream_daily_usage_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily usage totals over the usage feed; late rows update their own day."""
     r = _root(spark, "daily_usage_totals", data_dir, root)
     return ingest.daily_usage_totals(spark, table_path(data_dir, "usage_metrics"), f"{r}/tables", f"{r}/checkpoint")
 
 
 def stream_risk_features(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Risk features without fan-out, kept current as the child feeds arrive."""
     r = _root(spark, "risk_features", data_dir, root)
     sources = {t: table_path(data_dir, t) for t in ("subscriptions", "usage_metrics", "payments")}
     return ingest.risk_feature_stream(spark, sources, read_table(spark, data_dir, "customers"),

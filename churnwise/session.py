@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "churnwise", master: str | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the jobs are tuned for, plus any extra ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -21,6 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Read several tables with their declared schemas, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 

@@ -150,3 +150,16 @@ def test_monthly_series_from_a_month_end(spark, step, expect):
 def test_monthly_series_is_empty_when_stop_precedes_start(spark):
     df = spark.createDataFrame([(fx.d("2023-05-01"), fx.d("2023-04-29"))], "start date, stop date")
     assert expand_monthly(df, df["start"], df["stop"], "k", "day").count() == 0
+
+
+def test_snapshot_date_comes_from_the_session(spark, small_dir):
+    from churnwise.plans import analytics
+
+    base = {r.customer_id: r.customer_tenure_days for r in analytics.customer_ltv(spark, small_dir).collect()
+            if r.last_churn_date is None and r.customer_tenure_days is not None}
+    spark.conf.set("churnwise.as_of", "2026-09-01")
+    try:
+        moved = {r.customer_id: r.customer_tenure_days for r in analytics.customer_ltv(spark, small_dir).collect()}
+    finally:
+        spark.conf.unset("churnwise.as_of")
+    assert base and all(moved[c] == days - 30 for c, days in base.items())
