@@ -53,6 +53,12 @@ def mean_decimal(total: Column, count: Column, scale: int, places: int, precisio
     return round_ratio(unscaled(total, scale), count, places, precision, num_scale=scale)
 
 
-def mean_double(total: Column, count: Column) -> Column:
-    """Mean as a double from an exact sum and a count; NULL when the count is 0."""
-    return F.when(count != 0, total.cast("double") / count)
+def mean_double(total: Column, count: Column, scale: int = 0) -> Column:
+    """Mean as a double from an exact sum (with ``scale`` decimal places) and a count.
+
+    The sum is taken as an integer count of its smallest unit, so the mean is one IEEE division
+    of two exactly represented integers: the correctly rounded double, whatever the engine.
+    NULL when the count is 0.
+    """
+    num = unscaled(total, scale) if scale else total
+    return F.when(count != 0, num.cast("double") / (count * (10 ** scale)).cast("double"))

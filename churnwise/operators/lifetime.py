@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import lit_date
-from churnwise.functions.numeric import mean_decimal, pct, round_ratio
+from churnwise.functions.numeric import mean_decimal, mean_double, pct, round_ratio
 from churnwise.operators.oracle import sql_pct, sql_round_ratio, sql_whole_months
 
 LTV_COLUMNS = ["customer_id", "customer_name", "customer_segment", "signup_date"]
@@ -63,9 +63,7 @@ def customer_ltv(
         *[c for c in keep if c != "customer_id"],
         F.coalesce("total_subscriptions", F.lit(0)).alias("total_subscriptions"),
         F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
-        F.when(F.col("_n_monthly") > 0, F.col("_sum_monthly").cast("double") / F.col("_n_monthly")).alias(
-            "avg_monthly_charges"
-        ),
+        mean_double(F.col("_sum_monthly"), F.col("_n_monthly"), 2).alias("avg_monthly_charges"),
         "last_churn_date",
         F.when(F.col("last_churn_date").isNotNull(), "Churned").otherwise("Active").alias("current_status"),
         F.datediff(F.coalesce("last_churn_date", lit_date(as_of)), "signup_date").alias("customer_tenure_days"),
@@ -107,7 +105,7 @@ SELECT c.customer_id, c.customer_name, c.customer_segment, c.signup_date,
        CAST(COALESCE(s.last_churn, DATE '2026-10-01') - c.signup_date AS INTEGER) AS customer_tenure_days
 FROM customers c
 LEFT JOIN (SELECT customer_id, COUNT(DISTINCT subscription_id) AS n, SUM(total_charges) AS rev,
-                  AVG(monthly_charges) AS avg_m, MAX(churn_date) AS last_churn
+                  CAST(SUM(monthly_charges) * 100 AS DOUBLE) / (COUNT(monthly_charges) * 100) AS avg_m, MAX(churn_date) AS last_churn
            FROM {subs} WHERE customer_id IS NOT NULL GROUP BY customer_id) s
   ON c.customer_id = s.customer_id"""
 

@@ -22,5 +22,5 @@ FROM u GROUP BY payment_status"""
 STREAM_DAILY_USAGE_TOTALS_SQL = """
 SELECT record_date, COUNT(DISTINCT metric_id) AS usage_rows, COUNT(DISTINCT customer_id) AS customers,
        CAST(SUM(data_usage_gb) AS DECIMAL(20,2)) AS total_data_usage_gb,
-       AVG(satisfaction_score)::DOUBLE AS avg_satisfaction
+       CAST(SUM(satisfaction_score) AS DOUBLE) / COUNT(satisfaction_score) AS avg_satisfaction
 FROM usage_metrics GROUP BY record_date"""
