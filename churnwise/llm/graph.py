@@ -18,12 +18,11 @@ def components(edges: DataFrame) -> DataFrame:
     edges = pinned(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = pinned(both.groupBy("a").agg(F.min("b").alias("least"))
-                       .select("a", F.least("a", "least").alias("least")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = (both.where("b > a").join(least, "a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         large = pinned(large.where("a <> b"))
-        smallest = pinned(large.groupBy("a").agg(F.min("b").alias("least")))
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = (large.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionByName(smallest.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
         small = pinned(small)

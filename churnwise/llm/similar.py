@@ -37,7 +37,7 @@ COUNTERS = 1 << 20
 LARGEST_LIGHT = 200
 SCAN_WORK = 3
 # Comparisons with a central member before the rest is compared in full.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> list[np.ndarray]:
@@ -76,8 +76,16 @@ def _count(docs: DataFrame, words: int) -> np.ndarray:
             total[COUNTERS:] += np.bincount(sizes[sizes <= LARGEST_LIGHT], minlength=LARGEST_LIGHT + 1).astype(np.int32)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
+    total = np.zeros(COUNTERS + LARGEST_LIGHT + 1, np.int64)
     tables = docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.int64))
-    return tables.treeReduce(lambda a, b: a + b, 2) if tables.getNumPartitions() else np.zeros(COUNTERS + LARGEST_LIGHT + 1, np.int64)
+    # Down to one table, so that only that one reaches the driver.
+    while tables.getNumPartitions() > 1:
+        fewer = -(-tables.getNumPartitions() // 8)
+        tables = (tables.mapPartitionsWithIndex(lambda k, own, n=fewer: ((k % n, table) for table in own))
+                  .reduceByKey(lambda a, b: a + b, fewer).values())
+    for table in tables.collect():
+        total += table
+    return total
 
 
 def _rarest(size: int, percent: int, extra: int) -> int:
@@ -95,25 +103,44 @@ def light_boundary(sizes: np.ndarray, percent: int) -> int:
     return int(np.argmin(work))
 
 
-def signatures(own: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """What a set looks for partners by; two similar, unequal sets have one in common."""
+def signatures(own: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set looks for partners by, each with the most shingles it can share if they first meet there.
+
+    Two similar, unequal sets have one in common. Where they first meet, all that they share comes
+    later in the order from rare to common, so few shingles left there rule the pair out.
+    """
     size = len(own)
     if 100 * size < percent * (size + 1):
-        return own[:0]  # too small to resemble anything but its equals
+        return own[:0], np.zeros(0, np.int64)  # too small to resemble anything but its equals
     rare_first = own[np.lexsort((own, common[(own % np.uint64(COUNTERS)).astype(np.int64)]))]
-    out = []
+    marks, reach = [], []
     if size <= boundary:
         few = rare_first[:_rarest(size, percent, 2)]
         one, other = np.triu_indices(len(few), 1)
         low, high = np.minimum(few[one], few[other]), np.maximum(few[one], few[other])
-        out.append(mixed(low * np.uint64(0x9E3779B97F4A7C15) + high))
+        marks.append(mixed(low * np.uint64(0x9E3779B97F4A7C15) + high))
+        reach.append(size - other + 1)
     if 100 * size >= percent * (boundary + 1):
-        out.append(rare_first[:_rarest(size, percent, 1)])
-    return np.concatenate(out)
+        marks.append(rare_first[:_rarest(size, percent, 1)])
+        reach.append(size - np.arange(len(marks[-1])))
+    return np.concatenate(marks), np.concatenate(reach)
+
+
+def profile(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of about half as many equal parts of the hash range."""
+    parts = 1 << max(5, (len(own) // 2).bit_length())
+    return np.bincount((own % np.uint64(parts)).astype(np.int64), minlength=parts).astype(np.uint8).tobytes()
+
+
+def most_shared(one: bytes, other: bytes) -> int:
+    """The most shingles that two sets with these profiles can have in common."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    b = b.reshape(-1, len(a)).sum(0, dtype=np.int64) if len(b) > len(a) else b
+    return int(np.minimum(a, b).sum(dtype=np.int64))
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: id, set size, a 128-bit fingerprint of the set, and its signatures."""
+    """Per document: id, set size, a 128-bit fingerprint of the set, its profile and its signatures."""
     counts = _count(docs.select("text"), words)
     boundary = light_boundary(counts[COUNTERS:], percent)
     # Powers of two are enough to order by, and fit in a byte each.
@@ -122,72 +149,93 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(*flat(part.column(1)), words)
-            marks = [signatures(own, common.value, percent, boundary).view(np.int64) for own in sets]
+            found = [signatures(own, common.value, percent, boundary) for own in sets]
+            marks, reach = zip(*found)
             with np.errstate(over="ignore"):
                 one = np.array([own.sum(dtype=np.uint64) for own in sets], np.uint64).view(np.int64)
                 two = np.array([mixed(own).sum(dtype=np.uint64) for own in sets], np.uint64).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum([len(m) for m in marks])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(own) for own in sets], pa.int64()), pa.array(one), pa.array(two),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(marks)))],
-                ["id", "size", "one", "two", "marks"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, marks array<long>")
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
-    pairs = pinned(pairs.distinct())
-    rows = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return rows.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
-
-
-def _links(docs: DataFrame, listed: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that hold all similar sets together, from the lists (mark, id, size) that hold two sets or more."""
-    members = pinned(listed.select("id").distinct())
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = shingle_sets(*flat(part.column(1)), words)
-            offsets = np.concatenate([[0], np.cumsum([len(own) for own in sets])]).astype(np.int32)
-            values = pa.array(np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"])
+                 pa.array([profile(own) for own in sets], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(marks).view(np.int64))),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(reach).astype(np.int32)))],
+                ["id", "size", "one", "two", "profile", "marks", "reach"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    texts = join_checked(docs, members.withColumnRenamed("id", "_member"), F.col("id") == F.col("_member"), "left_semi",
-                         200_000, materialize=False)
-    sets = table_of(docs.sparkSession, texts.mapInArrow(sets_of, f"id {kind}, shingles array<long>").dropDuplicates(["id"]), "sets")
-    alike = F.col("size") * 100 >= percent * F.col("other_size")
+    return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, profile binary, marks array<long>, reach array<int>")
+
+
+class _Comparison:
+    """Exact comparison of sets, given the texts and one row (id, size, profile) for each set."""
+
+    def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
+        self.docs, self.profiles, self.words, self.percent = docs, classes.select("id", "size", "profile"), words, percent
+
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that the profiles do not rule out. Profiles are a small part of the sets."""
+        percent = self.percent
+
+        def possible(of_a: pa.Array, of_b: pa.Array, sizes: pa.Array) -> pa.Array:
+            shared = [most_shared(x, y) for x, y in zip(of_a.to_pylist(), of_b.to_pylist())]
+            return pa.array([100 * s >= percent * (n - s) for s, n in zip(shared, sizes.to_pylist())], pa.bool_())
+
+        a = self.profiles.select(F.col("id").alias("a"), F.col("profile").alias("of_a"), F.col("size").alias("size_a"))
+        b = self.profiles.select(F.col("id").alias("b"), F.col("profile").alias("of_b"), F.col("size").alias("size_b"))
+        return (pairs.join(a, "a").join(b, "b")
+                .where(F.arrow_udf(possible, "boolean")("of_a", "of_b", F.col("size_a") + F.col("size_b"))).select("a", "b"))
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) whose sets are similar."""
+        words = self.words
+        pairs = pinned(self._possible(pinned(pairs.distinct())))
+        members = pairs.select(F.explode(F.array("a", "b")).alias("_member")).distinct()
+
+        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                sets = shingle_sets(*flat(part.column(1)), words)
+                offsets = np.concatenate([[0], np.cumsum([len(own) for own in sets])]).astype(np.int32)
+                values = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"])
+
+        texts = join_checked(self.docs, members, F.col("id") == F.col("_member"), "left_semi", 200_000)
+        kind = self.docs.schema["id"].dataType.simpleString()
+        sets = table_of(self.docs.sparkSession, texts.mapInArrow(sets_of, f"id {kind}, shingles array<long>"), "sets")
+        rows = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+        shared = F.size(F.array_intersect("of_a", "of_b"))
+        return rows.where(100 * shared >= self.percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+
+
+def _links(listed: DataFrame, compare: _Comparison) -> DataFrame | None:
+    """Links that hold all similar sets together, from the lists (mark, reach, id, size) that hold two sets or more."""
+    percent = compare.percent
+    most = F.least("reach", "other_reach")
+    alike = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
     # A set without shingles of its own is found in more lists: it is the centre of its copies.
-    ranked = pinned(listed.join(listed.groupBy("id").agg((F.count(F.lit(1)) / F.max("size")).alias("rank")), "id"))
-    links, group = None, ranked.withColumn("component", F.col("id"))
+    ranked = listed.join(listed.groupBy("id").agg((F.count(F.lit(1)) / F.max("size")).alias("rank")), "id")
+    links, group = None, pinned(ranked.withColumn("component", F.col("id")))
     for _ in range(STAR_ROUNDS):
-        centre = group.groupBy("mark").agg(
-            F.max(F.struct("rank", -F.col("id"), "component", "size")).alias("centre"), F.min("component").alias("low"),
-            F.max("component").alias("high")).where("low < high")
-        centre = pinned(centre.select("mark", (-F.col("centre.col2")).alias("a"), F.col("centre.component").alias("of_a"),
-                                      F.col("centre.size").alias("other_size")))
-        if centre.isEmpty():
+        centres = group.groupBy("mark").agg(
+            F.max(F.struct("rank", (-F.col("id")).alias("id"), "component", "size", "reach")).alias("centre"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        centres = pinned(centres.select("mark", (-F.col("centre.id")).alias("a"), F.col("centre.component").alias("of_a"),
+                                        F.col("centre.size").alias("other_size"), F.col("centre.reach").alias("other_reach")))
+        if centres.isEmpty():
             return links
-        pairs = (group.join(centre, "mark").where(F.col("component") != F.col("of_a"))
-                 .where(alike & (F.col("other_size") * 100 >= percent * F.col("size"))).select("a", F.col("id").alias("b")))
-        found = _linked(pairs, sets, percent)
+        pairs = group.join(centres, "mark").where((F.col("component") != F.col("of_a")) & alike)
+        found = compare.linked(pairs.select("a", F.col("id").alias("b")))
         links = pinned(found if links is None else links.unionByName(found))
-        joined = components(links)
-        group = pinned(ranked.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-                       # A centre has met its whole list. The next round takes another one.
-                       .join(centre.select("mark", F.col("a").alias("id"), F.lit(True).alias("met")), ["mark", "id"], "left")
-                       .withColumn("rank", F.when(F.col("met"), -1.0).otherwise(F.col("rank"))).drop("met"))
-        ranked = group.drop("component")
-    other = group.select("mark", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("other_size"),
-                         F.col("rank").alias("other_rank"))
-    rest = (group.where("rank >= 0").join(other.where("other_rank >= 0"), "mark")
-            .where((F.col("of_a") < F.col("component")) & alike & (F.col("other_size") * 100 >= percent * F.col("size")))
-            .select("a", F.col("id").alias("b")))
-    return links.unionByName(_linked(rest, sets, percent))
+        # A centre has met its whole list. The next round takes another one.
+        met = centres.select("mark", F.col("a").alias("id"), F.lit(True).alias("met"))
+        group = pinned(
+            group.drop("component").join(components(links), "id", "left").join(met, ["mark", "id"], "left")
+            .select("mark", "reach", "id", "size", F.when(F.col("met"), -1.0).otherwise(F.col("rank")).alias("rank"),
+                    F.coalesce("component", "id").alias("component")))
+    left = group.where("rank >= 0")
+    other = left.select("mark", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("other_size"),
+                        F.col("reach").alias("other_reach"))
+    rest = left.join(other, "mark").where((F.col("of_a") < F.col("component")) & alike)
+    return links.unionByName(compare.linked(rest.select("a", F.col("id").alias("b"))))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -203,18 +251,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     known = sketches.where((F.col("size") > 0) & F.col("id").isNotNull())
     # Equal sets become one, named by its smallest id. The hot ones shrink before the shuffle.
     classes = table_of(spark, known.groupBy("one", "two", "size").agg(
-        F.min("id").alias("id"), F.min_by("marks", "id").alias("marks"), F.count(F.lit(1)).alias("copies")), "classes")
-    postings = classes.select(F.explode("marks").alias("mark"), "id", "size")
+        F.min("id").alias("id"), F.min_by(F.struct("marks", "reach"), "id").alias("signatures"),
+        F.min_by("profile", "id").alias("profile"), F.count(F.lit(1)).alias("copies")), "classes")
+    postings = (classes.select(F.explode(F.arrays_zip("signatures.marks", "signatures.reach")).alias("signature"), "id", "size")
+                .select(F.col("signature.marks").alias("mark"), F.col("signature.reach").alias("reach"), "id", "size"))
     listed = table_of(spark, postings.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("mark")))
                       .where("sets > 1").drop("sets"), "lists")
-    links = _links(named, listed, words, percent)
+    links = _links(listed, _Comparison(named, classes, words, percent))
     empty = classes.select("id", F.col("id").alias("component")).limit(0)
     joined = pinned(components(links)) if links is not None else empty
     # Only sets with copies or links need a look-up; all other documents are their own group.
     groups = pinned(classes.where("copies > 1").select("one", "two", "size", "id").unionByName(
         classes.where("copies = 1").join(joined.select("id"), "id", "left_semi").select("one", "two", "size", "id"))
         .join(joined, "id", "left").select("one", "two", "size", F.coalesce("component", "id").alias("component")))
-    result = sketches.drop("marks").join(groups, ["one", "two", "size"], "left")
+    result = sketches.drop("marks", "reach", "profile").join(groups, ["one", "two", "size"], "left")
     return result.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                          F.coalesce("component", "id").alias("component_id"))
 
