@@ -50,7 +50,14 @@ def unscaled(dec: Column, scale: int) -> Column:
 
 def mean_decimal(total: Column, count: Column, scale: int, places: int, precision: int) -> Column:
     """Mean of decimal values from their exact sum (with ``scale`` places) and count."""
-    return round_ratio(unscaled(total, scale), count, places, precision, num_scale=scale)
+    whole = T.DecimalType(38, 0)
+    doubled = F.abs((total * F.lit(Decimal(10 ** scale))).cast(whole)) * 2 * F.lit(Decimal(10 ** max(places - scale, 0)))
+    step = count.cast(T.DecimalType(19, 0)) * F.lit(Decimal(2 * 10 ** max(scale - places, 0)))
+    # Whole-number division in decimals: BIGINT would overflow on the totals of large tables.
+    shifted = (doubled.cast(whole) + (step / 2).cast(whole)).cast(whole)
+    quotient = ((shifted - shifted % step).cast(whole) / step).cast(whole)
+    value = F.when(total < 0, -quotient).otherwise(quotient) * F.lit(Decimal(1).scaleb(-places))
+    return F.when(count != 0, value.cast(T.DecimalType(precision, places)))
 
 
 def mean_double(total: Column, count: Column, scale: int = 0) -> Column:

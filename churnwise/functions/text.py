@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def squeeze_ws(c: Column) -> Column:
     """Strip the ends and make each inner run of white space one space."""
-    return strip_ws(F.regexp_replace(c, r"\s+", " "))
+    return strip_ws(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
 def normalized_reason(c: Column) -> Column:

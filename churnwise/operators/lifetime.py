@@ -70,6 +70,25 @@ def customer_ltv(
     )
 
 
+def collected_revenue(customers: DataFrame, subscriptions: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Money received per customer next to the charges accrued on their contracts.
+
+    Each side is summed for itself before they meet, so contracts never multiply payments.
+    Repeated deliveries of a payment count once.
+    """
+    money = "decimal(20,2)"
+    accrued = (subscriptions.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+               .agg(F.sum("total_charges").cast(money).alias("accrued_revenue")))
+    received = payments.where((F.col("payment_status") == "Success") & (F.col("payment_date") <= lit_date(as_of))
+                              & F.col("customer_id").isNotNull())
+    collected = (received.select("payment_id", "customer_id", "amount").dropDuplicates(["payment_id"])
+                 .groupBy("customer_id").agg(F.sum("amount").cast(money).alias("collected")))
+    joined = customers.select("customer_id").join(accrued, "customer_id", "left").join(collected, "customer_id", "left")
+    out = joined.select("customer_id", "accrued_revenue",
+                        F.coalesce("collected", F.lit(0).cast(money)).cast(money).alias("collected_revenue"))
+    return out.withColumn("uncollected", (F.col("accrued_revenue") - F.col("collected_revenue")).cast("decimal(21,2)"))
+
+
 def churn_analysis(ltv: DataFrame, by: str = "customer_segment") -> DataFrame:
     """Per value of ``by``: customers, churned, churn rate, mean lifetime value and mean tenure.
 
@@ -142,3 +161,13 @@ def _accrued_sql(component: bool) -> str:
 
 SEGMENT_CHURN_REPORT_SQL = _churn_sql("customer_segment", _accrued_sql(True))
 CHURN_BY_SEGMENT_ALL_MONTHS_SQL = _churn_sql("customer_segment", _accrued_sql(False))
+
+COLLECTED_REVENUE_SQL = """
+WITH a AS (SELECT customer_id, SUM(total_charges) AS accrued FROM subscriptions GROUP BY customer_id),
+p AS (SELECT DISTINCT payment_id, customer_id, amount FROM payments
+      WHERE payment_status = 'Success' AND payment_date <= DATE '2026-10-01'),
+r AS (SELECT customer_id, SUM(amount) AS received FROM p GROUP BY customer_id)
+SELECT c.customer_id, CAST(accrued AS DECIMAL(20,2)) AS accrued_revenue,
+       CAST(COALESCE(received, 0) AS DECIMAL(20,2)) AS collected_revenue,
+       CAST(accrued - COALESCE(received, 0) AS DECIMAL(21,2)) AS uncollected
+FROM customers c LEFT JOIN a USING (customer_id) LEFT JOIN r USING (customer_id)"""

@@ -240,7 +240,7 @@ def failing_rules(report: DataFrame) -> DataFrame:
 
 def assert_valid(report: DataFrame) -> None:
     """Raise when any rule of a validate_tables report has violations."""
-    bad = failing_rules(report).limit(20).collect()
+    bad = failing_rules(report).collect()
     if bad:
         listed = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in bad)
         raise ValueError(f"constraint violations: {listed}")

@@ -68,3 +68,9 @@ def churn_by_segment_all_months(spark: SparkSession, data_dir: str, as_of=None)
     t = read_tables(spark, data_dir, "customers", "subscriptions")
     accrued = accrual.accrue_total_charges(t["subscriptions"], as_of, months="total")
     return lifetime.churn_analysis(lifetime.customer_ltv(t["customers"], accrued, as_of), "customer_segment")
+
+
+def customer_collected_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How much of each customer's accrued revenue has been received?"""
+    t = read_tables(spark, data_dir, "customers", "subscriptions", "payments")
+    return lifetime.collected_revenue(t["customers"], t["subscriptions"], t["payments"], as_of_date(spark, as_of))

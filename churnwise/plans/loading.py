@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import lifetime, loading, quality, risk
 from churnwise.schemas import SCHEMAS, WAREHOUSE_TABLES
 from churnwise.settings import as_of_date, warehouse_dir
-from churnwise.sources.sinks import publish_view, replace_partition, write_table
+from churnwise.sources.sinks import path_exists, publish_view, replace_batch, write_table
 from churnwise.sources.tables import read_tables
 
 
@@ -144,9 +144,15 @@ def merge_signup_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """
     path = (output_dir or warehouse_dir(spark)) + "/customers_with_signups"
     raw = read_tables(spark, data_dir, "customers", "signup_requests")
-    replace_partition(raw["customers"].withColumn("load_batch", F.lit("base")), path, "load_batch")
+    replace_batch(raw["customers"], path, "load_batch", "base")
     current = spark.read.parquet(path).where(F.col("load_batch") != batch_id).drop("load_batch")
     max_id = current.agg(F.max("customer_id")).collect()[0][0] or 0
-    inserted = loading.merge_signup_requests(current, raw["signup_requests"], max_id)
-    replace_partition(inserted.withColumn("load_batch", F.lit(batch_id)), path, "load_batch")
+    own = f"{path}/load_batch={batch_id}"
+    earlier = spark.read.parquet(own).agg(F.min("customer_id"), F.count(F.lit(1))).first() if path_exists(spark, own) else (None, 0)
+    # A batch that runs again numbers its accounts as before, if they still fit there.
+    start = earlier[0] - 1 if earlier[1] else max_id
+    inserted = loading.merge_signup_requests(current, raw["signup_requests"], start)
+    if earlier[1] and inserted.count() > earlier[1]:
+        inserted = loading.merge_signup_requests(current, raw["signup_requests"], max(max_id, start + earlier[1]))
+    replace_batch(inserted, path, "load_batch", batch_id)
     return spark.read.parquet(path).where(F.col("load_batch") == batch_id).drop("load_batch")

@@ -75,3 +75,9 @@ def risk_scoring_report(spark: SparkSession, data_dir: str, as_of=None, output_d
     path = (output_dir or warehouse_dir(spark)) + "/customer_risk_features"
     write_table(risk_features(spark, data_dir, as_of), path)
     return publish_view(spark, spark.read.parquet(path), "customer_risk_features")
+
+
+def usage_trend_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Is each customer's satisfaction and data use rising or falling? Extra inputs for churn models."""
+    t = read_tables(spark, data_dir, "customers", "usage_metrics")
+    return risk.usage_trends(t["customers"], t["usage_metrics"], as_of_date(spark, as_of))

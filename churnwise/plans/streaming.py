@@ -55,7 +55,9 @@ def stream_daily_usage_totals(spark: SparkSession, data_dir: str, root: str | No
 
 def stream_risk_features(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Risk features without fan-out, kept current as the child feeds arrive."""
-    r = _root(spark, "risk_features", data_dir, root)
+    as_of = as_of_date(spark, as_of)
+    # The state holds sums of a window that ends at the snapshot date, so each date has its own.
+    r = f"{root}/{as_of}" if root else _root(spark, f"risk_features-{as_of}", data_dir, root)
     sources = {t: table_path(data_dir, t) for t in ("subscriptions", "usage_metrics", "payments")}
     return ingest.risk_feature_stream(spark, sources, read_table(spark, data_dir, "customers"),
-                                      as_of_date(spark, as_of), f"{r}/tables", f"{r}/checkpoint")
+                                      as_of, f"{r}/tables", f"{r}/checkpoint")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,6 +16,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def new_version(path: str) -> str:
+    """A folder for a new version of what is kept at ``path``; later versions have larger names."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete. Readers ignore versions without the mark, such as half-written ones."""
+    spark.range(1).coalesce(1).write.parquet(f"{version}/published")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version at ``path``, if there is one."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/published/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = [status.getPath().getParent().getParent().getName() for status in found or []]
+    return f"{path}/{max(names)}" if names else None
+
+
+def replace_batch(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the one partition ``column = value`` by ``df``, which may also be empty."""
+    df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def replace_partition(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` into its partitions of ``column`` under ``path``, replacing only those.
 

@@ -6,6 +6,8 @@ from churnwise.plans import calendar as calendar_jobs, modelling as model_jobs,
 from churnwise.streaming import results
 
 BATCH_PAIRS = {
+    "customer_collected_revenue": (analytics.customer_collected_revenue, lifetime.COLLECTED_REVENUE_SQL),
+    "usage_trend_features": (risk_jobs.usage_trend_features, risk.USAGE_TRENDS_SQL),
     "segment_churn_report": (analytics.segment_churn_report, lifetime.SEGMENT_CHURN_REPORT_SQL),
     "customer_ltv": (analytics.customer_ltv, lifetime.CUSTOMER_LTV_SQL),
     "churn_by_segment": (analytics.churn_by_segment, lifetime.CHURN_BY_SEGMENT_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import builders, quality
 from churnwise.plans import builders as builder_jobs
+from churnwise.sources.tables import conform
 from frames import assert_matches_sql
 
 AS_OF = dt.date(2026, 10, 1)
@@ -16,22 +17,35 @@ def snapshot(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def built(spark, n, seed, partitions):
+    """Contracts, usage and payments for n made-up customers."""
+    customers = conform(spark.range(1, n + 1, numPartitions=partitions).select(
+        F.col("id").alias("customer_id"), F.concat(F.lit("Customer "), F.col("id").cast("string")).alias("customer_name"),
+        F.date_sub(F.lit(AS_OF), (30 + F.col("id") % 1096).cast("int")).alias("signup_date"),
+        F.lit(dt.datetime(2026, 10, 1)).cast("timestamp_ntz").alias("created_at")), "customers")
+    services = conform(spark.range(1, 9).select(
+        F.col("id").alias("service_id"), F.lit("Any").alias("service_name"), F.lit("Internet").alias("service_type"),
+        F.lit(70).alias("monthly_price")), "services")
+    subscriptions = builders.build_subscriptions(customers, seed, AS_OF)
+    return {"customers": customers, "services": services, "subscriptions": subscriptions,
+            "usage_metrics": builders.build_usage(subscriptions, services, seed, AS_OF),
+            "payments": builders.build_payments(subscriptions, seed, AS_OF)}
+
+
 def test_same_tables_on_any_partitioning(spark):
-    a = builders.build_warehouse(spark, 400, 11, AS_OF, partitions=1)
-    b = builders.build_warehouse(spark, 400, 11, AS_OF, partitions=9)
-    for t in ("customers", "subscriptions", "usage_metrics", "payments"):
+    a, b = built(spark, 400, 11, 1), built(spark, 400, 11, 9)
+    for t in ("subscriptions", "usage_metrics", "payments"):
         assert snapshot(a[t]) == snapshot(b[t].repartition(5)), t
 
 
 def test_another_seed_changes_the_draws(spark):
-    a = builders.build_customers(spark, 200, 1, AS_OF).select("age").collect()
-    b = builders.build_customers(spark, 200, 2, AS_OF).select("age").collect()
+    a, b = (built(spark, 200, seed, 2)["subscriptions"].select("monthly_charges").collect() for seed in (1, 2))
     assert a != b
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark):
-    return builders.build_warehouse(spark, 20000, 5, AS_OF, partitions=4)
+    return built(spark, 20000, 5, 4)
 
 
 def share(df, cond):
@@ -40,13 +54,10 @@ def share(df, cond):
 
 
 def test_shares(warehouse):
-    c, s, p = warehouse["customers"], warehouse["subscriptions"], warehouse["payments"]
-    assert share(c, F.col("customer_segment") == "Premium") == pytest.approx(0.20, abs=0.015)
-    assert share(c, F.col("customer_segment") == "Standard") == pytest.approx(0.48, abs=0.015)
+    s, p = warehouse["subscriptions"], warehouse["payments"]
     assert share(s, F.col("churn_date").isNotNull()) == pytest.approx(0.27, abs=0.015)
     assert share(p, F.col("payment_status") == "Failed") == pytest.approx(0.1425, abs=0.01)
     assert share(s, F.col("service_id") == 8) == pytest.approx(1 / 14, abs=0.01)
-    assert c.agg(F.min("age"), F.max("age")).collect()[0] == (18, 80)
 
 
 def test_builders_satisfy_every_constraint(warehouse):

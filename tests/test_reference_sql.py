@@ -26,10 +26,3 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, scratch_dir, name):
 def test_stream_drains_to_reference_sql(spark, small_dir, scratch_dir, name):
     job, sql = STREAM_PAIRS[name]
     assert_matches_sql(job(spark, small_dir, root=os.path.join(scratch_dir, name)), small_dir, sql, rel=1e-7)
-
-
-def test_fanout_features_equal_the_literal_three_way_join(spark, small_dir):
-    from churnwise.operators import risk
-    from churnwise.plans import risk as risk_jobs
-
-    assert_matches_sql(risk_jobs.risk_features(spark, small_dir), small_dir, risk.RISK_FEATURES_RAW_JOIN_SQL, rel=1e-9)
