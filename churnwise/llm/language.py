@@ -9,7 +9,8 @@ context that any language knows, a column for each byte. The language whose mode
 whole text in the fewest bits wins.
 
 Defined results: a null text, and one without any letter, is ``und`` with score 0. Every input row
-gives one result row, also when ids are null or repeated.
+gives one result row, also when ids are null or repeated. Without any labelled text to learn from,
+every text is ``und``.
 """
 
 from __future__ import annotations
@@ -84,6 +85,8 @@ def _probabilities(symbols: np.ndarray) -> list[np.ndarray]:
 def fit(texts: dict[str, list[bytes]]) -> ContextTrees:
     """Context trees from lower-case sample texts by language."""
     languages = sorted(texts)
+    if not languages:
+        return ContextTrees([], np.zeros(256, np.int16), np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
     joined = {name: np.frombuffer(b"\n\n\n" + b"\n\n\n".join(texts[name]) + b"\n", np.uint8) for name in languages}
     counts = sum((np.bincount(data, minlength=256) / len(data) for data in joined.values()), np.zeros(256))
     symbol_of = np.full(256, SYMBOLS - 1, np.int16)
@@ -116,8 +119,6 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     texts: dict[str, list[bytes]] = {}
     for row in chosen.select(F.col(lang_col), F.lower(text_col)).toLocalIterator():
         texts.setdefault(row[0], []).append(row[1].encode())
-    if not texts:
-        raise ValueError("no labelled text to learn languages from")
     return fit({name: sorted(found) for name, found in texts.items()})
 
 
@@ -129,6 +130,8 @@ def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_
 def with_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text",
                   lang_name: str = "lang_pred", score_name: str = "score") -> DataFrame:
     """The same documents with their predicted language and its score in two new columns."""
+    if not trees.languages:
+        return docs.withColumns({lang_name: F.lit(UNKNOWN), score_name: F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,7 +15,8 @@ case, digits, spaces and each mark on its own) and by how often words repeat. Ne
 language, the source nor an id takes part.
 
 Defined results: null and empty texts are described by zeros and get a score like any other text.
-Every input row gives one result row, also when ids are null or repeated.
+Every input row gives one result row, also when ids are null or repeated. With fewer than two trusted
+or two other texts to learn from, every score is 0.5.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ def train(positive: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_co
 
     p, u = sample(positive), sample(mixed)
     if len(p) < 2 or len(u) < 2:
-        raise ValueError("quality needs at least two trusted and two other documents to learn from")
+        return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 0.0, 0.5)
     return fit(p, u, prior)
 
 
