@@ -79,10 +79,12 @@ def _count(docs: DataFrame, words: int) -> np.ndarray:
     total = np.zeros(COUNTERS + LARGEST_LIGHT + 1, np.int64)
     tables = docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.int64))
     # Down to one table, so that only that one reaches the driver.
-    while tables.getNumPartitions() > 1:
-        fewer = -(-tables.getNumPartitions() // 8)
-        tables = (tables.mapPartitionsWithIndex(lambda k, own, n=fewer: ((k % n, table) for table in own))
-                  .reduceByKey(lambda a, b: a + b, fewer).values())
+    left = tables.getNumPartitions()
+    numbered = tables.mapPartitionsWithIndex(lambda k, own: ((k, table) for table in own))
+    while left > 1:
+        left = -(-left // 8)
+        numbered = numbered.map(lambda pair, n=left: (pair[0] % n, pair[1])).reduceByKey(lambda a, b: a + b, left)
+    tables = numbered.values()
     for table in tables.collect():
         total += table
     return total
