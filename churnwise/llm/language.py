@@ -60,17 +60,21 @@ class ContextTrees:
         return total
 
 
-def _probabilities(symbols: np.ndarray) -> list[np.ndarray]:
-    """Of each symbol after each context, for contexts of 0 to ORDER symbols, by one language's text."""
+def _probabilities(symbols: np.ndarray, rows: np.ndarray, row_of: np.ndarray) -> list[np.ndarray]:
+    """Of each symbol after each context of 0 to ORDER symbols, by one language's text; of the longest, only those in ``rows``."""
     n = SYMBOLS
     below, out = np.full((1, n), 1 / n), []
     for order in range(ORDER + 1):
         context = np.zeros(len(symbols) - order, np.int64)
         for k in range(order):
             context = context * n + symbols[k:len(symbols) - order + k]
-        counts = np.bincount(context * n + symbols[order:], minlength=n ** (order + 1)).reshape(-1, n).astype(np.float32)
+        longest = order == ORDER
+        if longest:
+            context = row_of[context].astype(np.int64)
+        size = len(rows) if longest else n ** order
+        counts = np.bincount(context * n + symbols[order:], minlength=size * n).reshape(-1, n).astype(np.float32)
         # A context's next shorter one drops its first symbol.
-        shorter = np.tile(below, (n, 1)) if order else below
+        shorter = below[rows % len(below)] if longest else np.tile(below, (n, 1)) if order else below
         seen = counts > 0
         kinds, total = seen.sum(1, keepdims=True), counts.sum(1, keepdims=True)
         rest = np.where(seen, 0, shorter)
@@ -101,8 +105,8 @@ def fit(texts: dict[str, list[bytes]]) -> ContextTrees:
     row_of[rows] = np.arange(len(rows))
     bits = np.empty(((len(rows) + SYMBOLS ** (ORDER - 1)) * SYMBOLS, len(languages)), np.float32)
     for k, name in enumerate(languages):
-        by_order = _probabilities(symbol_of[joined[name]].astype(np.int64))
-        bits[:, k] = -np.log2(np.maximum(np.concatenate([by_order[3][rows], by_order[2]]), 1e-9)).ravel()
+        by_order = _probabilities(symbol_of[joined[name]].astype(np.int64), rows, row_of)
+        bits[:, k] = -np.log2(np.maximum(np.concatenate([by_order[3], by_order[2]]), 1e-9)).ravel()
     return ContextTrees(languages, symbol_of, row_of, bits)
 
 

@@ -77,24 +77,26 @@ class QualityModel:
     bias: float
     prior: float
 
+    def standardised(self, features: np.ndarray) -> np.ndarray:
+        return ((features - self.centre) / self.scale).astype(np.float32)
+
     def scores(self, features: np.ndarray) -> np.ndarray:
-        margin = ((features - self.centre) / self.scale) @ self.weights + self.bias
+        margin = self.standardised(features) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(margin.astype(np.float64), -30, 30)))
 
 
-def _minimise(positive: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int = 1_500) -> tuple[np.ndarray, float]:
-    """Weights that minimise the non-negative risk, or the plain loss of P against U without a prior.
+def _minimise(model: QualityModel, every_p: np.ndarray, every_u: np.ndarray, prior: float | None, steps: int = 1_500) -> None:
+    """Give the model weights that minimise the non-negative risk, or the plain loss of P against U without a prior.
 
     Each step follows the slope over a few hundred texts of each kind.
     """
     draws = np.random.default_rng(7)
-    every_p, every_u = positive, mixed
-    weights, bias = np.zeros(positive.shape[1], np.float32), 0.0
+    weights, bias = np.zeros(every_p.shape[1], np.float32), 0.0
     moment, spread = np.zeros(len(weights) + 1, np.float32), np.zeros(len(weights) + 1, np.float32)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     for step in range(1, steps + 1):
-        positive = every_p[draws.integers(0, len(every_p), 400)]
-        mixed = every_u[draws.integers(0, len(every_u), 400)]
+        positive = model.standardised(every_p[draws.integers(0, len(every_p), 400)])
+        mixed = model.standardised(every_u[draws.integers(0, len(every_u), 400)])
         p, u = sigmoid(positive @ weights + bias), sigmoid(mixed @ weights + bias)
         # Derivatives of the logistic loss by the margin: p - 1 where the label is +1, p where it is -1.
         if prior is None:
@@ -109,7 +111,7 @@ def _minimise(positive: np.ndarray, mixed: np.ndarray, prior: float | None, step
         spread = 0.99 * spread + 0.01 * slope ** 2
         change = 0.02 * (1 - step / (steps + 1)) * (moment / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
-    return weights, float(bias)
+    model.weights, model.bias = weights, float(bias)
 
 
 def estimate_prior(positive_scores: np.ndarray, mixed_scores: np.ndarray) -> float:
@@ -124,14 +126,18 @@ def estimate_prior(positive_scores: np.ndarray, mixed_scores: np.ndarray) -> flo
 
 def fit(positive: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> QualityModel:
     """Fit features of trusted texts and of a mixture; ``prior`` is estimated if it is not given."""
-    both = np.concatenate([positive, mixed])
-    centre, scale = both.mean(0), both.std(0) + 1e-3
-    p, u = (positive - centre) / scale, (mixed - centre) / scale
+    # The samples stay in half precision; only what a step looks at is unpacked.
+    total = len(positive) + len(mixed)
+    centre = (positive.sum(0, dtype=np.float32) + mixed.sum(0, dtype=np.float32)) / total
+    spread = sum(((part[k:k + 500].astype(np.float32) - centre) ** 2).sum(0)
+                 for part in (positive, mixed) for k in range(0, len(part), 500))
+    model = QualityModel(centre, np.sqrt(spread / total) + np.float32(1e-3), np.zeros(len(centre), np.float32), 0.0, prior or 0.5)
     if prior is None:
-        weights, bias = _minimise(p[::2], u[::2], None, 600)
-        prior = estimate_prior(p[1::2] @ weights, u[1::2] @ weights)
-    weights, bias = _minimise(p, u, prior)
-    return QualityModel(centre, scale, weights, bias, prior)
+        _minimise(model, positive[::2], mixed[::2], None, 600)
+        model.prior = estimate_prior(*(np.concatenate([model.scores(part[k:k + 500]) for k in range(0, len(part), 500)])
+                                       for part in (positive[1::2], mixed[1::2])))
+    _minimise(model, positive, mixed, model.prior)
+    return model
 
 
 def _described(docs: DataFrame, text_col: str) -> DataFrame:
@@ -140,7 +146,7 @@ def _described(docs: DataFrame, text_col: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
             features = describe(*flat(part.column(0)))
-            yield pa.record_batch([pa.array([x.tobytes() for x in features], pa.binary())], ["features"])
+            yield pa.record_batch([pa.array([x.astype(np.float16).tobytes() for x in features], pa.binary())], ["features"])
 
     return docs.select(text_col).mapInArrow(rows, "features binary")
 
@@ -154,7 +160,7 @@ def train(positive: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_co
         drawn = docs.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(sample_texts).distinct()
         chosen = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"), "left_semi")
         found = sorted(row[0] for row in _described(chosen, text_col).toLocalIterator())
-        return np.frombuffer(b"".join(found), np.float32).reshape(-1, WIDTH)
+        return np.frombuffer(b"".join(found), np.float16).reshape(-1, WIDTH)
 
     p, u = sample(positive), sample(mixed)
     if len(p) < 2 or len(u) < 2:
