@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from churnwise.plans import (analytics, builders, calendar, loading, modelling, quality, reports, risk,
+from churnwise.plans import (analytics, builders, calendar, contracts, loading, modelling, quality, reports, risk,
                              streaming)
 
-MODULES = [analytics, risk, calendar, reports, quality, loading, modelling, streaming, builders]
+MODULES = [analytics, risk, calendar, contracts, reports, quality, loading, modelling, streaming, builders]
 
 
 def jobs() -> dict:

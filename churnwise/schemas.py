@@ -1,4 +1,4 @@
-"""Declared schemas and constraints of the five warehouse tables and the sign-up batch.
+"""Declared schemas and constraints of the five warehouse tables, the sign-up batch, the price list and the contract links.
 
 The constraints are data, not code: the quality checks, the loaders and the streaming ingest all
 read them from here, so a rule is declared once.
@@ -74,6 +74,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("payment_status", T.StringType()),
         T.StructField("late_fee", MONEY),
     ]),
+    "service_prices": T.StructType([
+        T.StructField("price_id", T.LongType()),
+        T.StructField("service_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("monthly_price", MONEY),
+    ]),
+    "usage_contracts": T.StructType([
+        T.StructField("metric_id", T.LongType()),
+        T.StructField("subscription_id", T.LongType()),
+    ]),
+    "payment_contracts": T.StructType([
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("subscription_id", T.LongType()),
+    ]),
 }
 
 # The five tables of the warehouse, in load order (parents before children).
