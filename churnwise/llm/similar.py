@@ -63,7 +63,8 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> list[np.ndar
 def _count(docs: DataFrame, words: int) -> np.ndarray:
     """Documents per counter over the whole corpus, followed by the numbers of sets of each small size.
 
-    A fixed few megabytes from each partition, added up in a tree on the executors.
+    A fixed few megabytes from each partition, added up in a tree on the executors. They are stored
+    first, so that counting and adding up never hold Python workers at the same time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,8 @@ def _count(docs: DataFrame, words: int) -> np.ndarray:
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     total = np.zeros(COUNTERS + LARGEST_LIGHT + 1, np.int64)
-    tables = docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.int64))
+    counted = table_of(docs.sparkSession, docs.mapInArrow(count, "counts binary"), "counts")
+    tables = counted.rdd.map(lambda row: np.frombuffer(row[0], np.int32).astype(np.int64))
     # Down to one table, so that only that one reaches the driver.
     left = tables.getNumPartitions()
     numbered = tables.mapPartitionsWithIndex(lambda k, own: ((k, table) for table in own))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Work arrays take about a hundred times as many bytes.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
