@@ -101,6 +101,11 @@ def _keep_first(df: DataFrame, key: list[str], order: str, rule: str) -> DataFra
     ).drop("_first")
 
 
+def _one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row of each key; rows without a key all stay."""
+    return df.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()))
+
+
 def screen_services(services: DataFrame) -> Screened:
     """Service rules and the unique id; rejected rows keep their broken rules."""
     cols = SCHEMAS["services"].fieldNames()
@@ -150,17 +155,17 @@ def screen_usage(usage: DataFrame, customers: DataFrame) -> Screened:
 
 
 def screen_payments(payments: DataFrame, customers: DataFrame) -> Screened:
-    """Repeated deliveries of a payment_id collapse to one row, then the payment rules apply.
+    """The payment rules, then repeated deliveries of a payment_id collapse to one row.
 
-    Copies share every value, so any one of them can be kept; the shuffle is on payment_id,
-    which spreads a customer with many payments over all tasks.
+    Copies share every value, so they pass or fail together and any one of them can be kept.
+    Accepted and rejected rows are told apart first, so no row is shuffled for both. That shuffle
+    is on payment_id, which spreads a customer with many payments over all tasks.
     """
     cols = SCHEMAS["payments"].fieldNames()
-    with_id = payments.where(F.col("payment_id").isNotNull())
-    single = with_id.dropDuplicates(["payment_id"]).unionByName(payments.where(F.col("payment_id").isNull()))
-    df = _with_orphan_flag(single, "customer_id", customers, "customer_id", "_no_customer")
+    df = _with_orphan_flag(payments, "customer_id", customers, "customer_id", "_no_customer")
     df = _screen(df, row_rules("payments") + [("references:customer_id", F.col("_no_customer"))])
-    return _split(df, cols)
+    out = _split(df, cols)
+    return Screened(_one_per_key(out.accepted, "payment_id"), _one_per_key(out.rejected, "payment_id"))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
