@@ -61,8 +61,12 @@ def describe(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(own) > 1:
             out[k, -3] = np.mean(own[1:] == own[:-1])
             # Of the average window of 50 words, as texts of any length repeat some words.
-            spans = [own[at:at + 50] for at in range(0, len(own), max(50, len(own) // 8))]
-            out[k, -2] = np.mean([1 - len(np.unique(span)) / len(span) for span in spans])
+            whole = len(own) // 50 * 50
+            windows = np.sort(own[:whole].reshape(-1, 50), axis=1)
+            repeated = np.mean(windows[:, 1:] == windows[:, :-1], axis=1) * 49 / 50
+            if whole < len(own):
+                repeated = np.append(repeated, 1 - len(np.unique(own[whole:])) / (len(own) - whole))
+            out[k, -2] = repeated.mean()
         out[k, -1] = np.log1p(high - low) / 100
     return np.sqrt(out)
 
