@@ -7,6 +7,10 @@ same parent element, are tied to each other, more strongly inside one element. T
 that separates both sides then labels all blocks at once, so a one-word paragraph stays in its
 article and a long advert beside it does not.
 
+Names such as ``has-header`` or ``no-sidebar`` often stand on an element around the whole page. What an
+element is called therefore says nothing about its text if it holds a main element or an article, unless the
+name is that of a section with articles of its own, such as comments.
+
 Defined results: a null or empty page has an empty text. Unclosed elements end where a browser would
 end them or with the element around them. Every input row gives one result row.
 """
@@ -39,27 +43,36 @@ OTHER_NAMES = re.compile(
     r"nav\w*|menu|breadcrumbs?|pagination|pager|sidebar|side|widget|header|masthead|footer|comments?|replies|respond|disqus|"
     r"share|sharing|social|related|recommended|login|signup|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
+# Sections beside the main text that may hold articles of their own. The latter names also stand on whole pages.
+SIDE_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|replies|respond|disqus|related|recommended)(?:$|[\s_-])", re.I)
+SIDE_OR_PAGE = re.compile(r"(?:^|\s)(?:sidebar|side|widget|ads?|advert\w*|sponsor\w*|promo\w*|popup|modal)(?:$|[\s_-])", re.I)
+
 # Ratings: positive speaks for content.
 INSIDE_CONTENT, INSIDE_OTHER, ALL_LINKS, LONG, SENTENCE, BASE = 4.0, -12.0, -3.0, 1.5, 0.5, -0.5
 SAME_PARENT, NEXT_ELSEWHERE = 0.8, 0.1
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page as (text, rating, parent element)."""
+    """Collects the text blocks of a page as (text, rating, parent element).
+
+    The rating is complete after ``close``, when it is known what each element holds.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, float, int]] = []
-        # Open elements: tag, number, whether hidden, links or not, rating of what they are for.
-        self.open: list[tuple[str, int, bool, bool, float]] = [("", 0, False, False, 0.0)]
-        self.count, self.pieces, self.linked = 0, [], 0
+        # Open elements: tag, number, whether hidden, links or not.
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # All elements by number: tag, class, id and role, number of the parent.
+        self.elements: list[tuple[str, str, int]] = [("", "", 0)]
+        self.pieces, self.linked = [], 0
 
     def _end_block(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
             if text:
                 parent = next(e for e in reversed(self.open) if e[0] not in INLINE and e[0] != "p")
-                rating = BASE + parent[4] + LONG * min(len(text) / 100, 1) + ALL_LINKS * min(self.linked / len(text), 1)
+                rating = BASE + LONG * min(len(text) / 100, 1) + ALL_LINKS * min(self.linked / len(text), 1)
                 self.blocks.append((text, rating + SENTENCE * (text[-1] in ".!?…。"), parent[1]))
             self.pieces, self.linked = [], 0
 
@@ -75,16 +88,10 @@ class _Blocks(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        _, _, hidden, link, purpose = self.open[-1]
+        _, around, hidden, link = self.open[-1]
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")) if attrs else ""
-        if tag in OTHER_TAGS or names and OTHER_NAMES.search(names) or tag == "header" and purpose <= 0:
-            purpose = INSIDE_OTHER
-        elif purpose == 0 and (tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names)):
-            purpose = INSIDE_CONTENT
-        elif tag in CONTENT_TAGS and purpose >= 0:
-            purpose = INSIDE_CONTENT
-        self.count += 1
-        self.open.append((tag, self.count, hidden or tag in HIDDEN, link or tag == "a", purpose))
+        self.open.append((tag, len(self.elements), hidden or tag in HIDDEN, link or tag == "a"))
+        self.elements.append((tag, names, around))
 
     def handle_startendtag(self, tag, attrs):
         # Outside foreign elements, browsers ignore the closing slash.
@@ -109,6 +116,36 @@ class _Blocks(HTMLParser):
     def close(self):
         super().close()
         self._end_block()
+        purposes = self._purposes()
+        self.blocks = [(text, rating + purposes[parent], parent) for text, rating, parent in self.blocks]
+
+    def _purposes(self) -> list[float]:
+        """Ratings of what each element is for."""
+        named = [bool(names and OTHER_NAMES.search(names)) for _, names, _ in self.elements]
+        # Main elements and articles in each element. Parents have lower numbers than what they hold.
+        mains = [int(tag == "main") for tag, _, _ in self.elements]
+        articles = [int(tag == "article" and not other) for (tag, _, _), other in zip(self.elements, named)]
+        for k in range(len(self.elements) - 1, 0, -1):
+            tag, names, around = self.elements[k]
+            if tag == "main" and not articles[k]:
+                articles[k] = 1  # it is one article itself
+            if (mains[k] or articles[k]) and tag not in HIDDEN and (tag not in OTHER_TAGS or tag == "form"):
+                mains[around] += mains[k]
+                if not (named[k] and SIDE_ARTICLES.search(names)):
+                    articles[around] += articles[k]
+        purposes = [0.0]
+        for k, (tag, names, around) in enumerate(self.elements[1:], 1):
+            purpose = purposes[around]
+            # A form may hold the whole page, too.
+            other = (named[k] or tag == "form") and not (
+                tag in ("html", "body") or mains[k] or articles[k] and not SIDE_ARTICLES.search(names)
+                and (articles[k] == articles[0] or not SIDE_OR_PAGE.search(names)))
+            if other or tag in OTHER_TAGS and tag != "form" or tag == "header" and purpose <= 0:
+                purpose = INSIDE_OTHER
+            elif purpose == 0 and (tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names)):
+                purpose = INSIDE_CONTENT
+            purposes.append(purpose)
+        return purposes
 
 
 def content_side(ratings: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
