@@ -35,6 +35,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# What a head may hold; anything else ends it. Elements of other languages, which a slash may close, and what ends them.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+FOREIGN, FOREIGN_TEXT = {"svg", "math"}, {"foreignobject", "desc", "title", "annotation-xml"}
+ENDS_FOREIGN = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2",
+                "h3", "h4", "h5", "h6", "head", "hr", "i", "img", "li", "menu", "ol", "p", "pre", "ruby", "s", "small", "span",
+                "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
+# Open elements that a start tag ends. The search for them passes through these elements, or up to the table.
+_CELLS = {"td", "th", "caption", "colgroup"}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": _CELLS | {"tr"}} | {
+    part: _CELLS | {"tr", "thead", "tbody", "tfoot"} for part in ("thead", "tbody", "tfoot")}
+PASSED = INLINE | {"p", "div", "address"}
 # What elements are for, by tag, role, class or id.
 CONTENT_TAGS, OTHER_TAGS = {"article", "main"}, {"nav", "footer", "aside", "form", "menu", "dialog"}
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.I)
@@ -76,6 +87,29 @@ class _Blocks(HTMLParser):
                 self.blocks.append((text, rating + SENTENCE * (text[-1] in ".!?…。"), parent[1]))
             self.pieces, self.linked = [], 0
 
+    def _end_before(self, tag: str) -> None:
+        """End the open elements that a browser ends at this start tag, other than paragraphs."""
+        if self.open[-1][0] == "head" and tag not in IN_HEAD or tag == "body":
+            self._end_head()
+        if self.open[-1][2] and tag in ENDS_FOREIGN:
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k][0] in FOREIGN:
+                    del self.open[k:]
+                elif self.open[k][0] in FOREIGN_TEXT:
+                    break
+        if tag in ENDS:
+            in_list = tag in ("li", "dt", "dd")
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k][0] in ENDS[tag]:
+                    del self.open[k:]
+                elif self.open[k][0] not in PASSED if in_list else self.open[k][0] == "table":
+                    break
+
+    def _end_head(self) -> None:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k][0] == "head":
+                del self.open[k:]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_block()
@@ -86,6 +120,7 @@ class _Blocks(HTMLParser):
                     break
         elif tag == "br":
             self.pieces.append(" ")
+        self._end_before(tag)
         if tag in VOID:
             return
         _, around, hidden, link = self.open[-1]
@@ -94,8 +129,10 @@ class _Blocks(HTMLParser):
         self.elements.append((tag, names, around))
 
     def handle_startendtag(self, tag, attrs):
-        # Outside foreign elements, browsers ignore the closing slash.
         self.handle_starttag(tag, attrs)
+        # Outside foreign elements, browsers ignore the closing slash.
+        if tag not in VOID and any(element[0] in FOREIGN for element in self.open):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -108,6 +145,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if not self.open[-1][2]:
             self.pieces.append(data)
             if self.open[-1][3]:
