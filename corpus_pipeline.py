@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
 from churnwise.llm import language, packing, quality, secrets, similar
-from churnwise.llm.tables import read, table_of
+from churnwise.llm.tables import pinned, read, table_of
 
 # Texts below this quality go. It is under the even odds of 0.5, so that doubtful ones stay.
 LEAST_QUALITY = 0.25
@@ -32,10 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all but the first document of each group of near-copies."""
-    groups = similar.near_copies(docs.select("doc_id", "text"))
-    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return join_checked(docs, copies, F.col("doc_id") == F.col("_copy"), "left_anti", 200_000)
+    """Drop all but the first document of each group of near-copies, by id.
+
+    Rows are told apart by a stored number, so those that repeat an id or have none are copies like any other.
+    """
+    numbered = table_of(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = similar.near_copies(numbered.select("_row", "text"), "_row")
+    members = pinned(groups.select("_row", "component_id").join(numbered.select("_row", "doc_id"), "_row"))
+    in_order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (members.groupBy("component_id").agg(F.min(in_order).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("component_id", F.col("first._row").alias("_first")))
+    copies = join_checked(members, first, "component_id", max_rows=200_000).where("_row <> _first").select(F.col("_row").alias("_copy"))
+    return join_checked(numbered, copies, F.col("_row") == F.col("_copy"), "left_anti", 200_000).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
