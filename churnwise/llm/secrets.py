@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
-from churnwise.llm.tables import pinned, read
+from churnwise.llm.tables import pinned, read, table_of
 
 # Kinds in report order: name, pattern (context, value), shortest value. The letters of an assignment match in either case.
 # A text is searched by a pattern only if it holds one of the kind's plain marks (below), which is much faster to tell.
@@ -128,15 +128,15 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    owner_col: str = "source") -> DataFrame:
     """The same documents and columns, with every live-looking secret value replaced by a mask.
 
-    Widely copied examples stay. A document whose id is null is scanned and counted, but keeps
-    its text, since no other row can name it.
+    Widely copied examples stay. What is found goes back to its row by a stored number, so rows
+    whose id is null or repeated are masked like all others.
     """
-    found = scan_secrets(docs, id_col, text_col, owner_col, id_col)
+    numbered = table_of(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = scan_secrets(numbered, "_row", text_col, owner_col, id_col)
     values = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"])
-    live = (found.select(F.col(id_col).alias("_secret_of"), F.explode(values).alias("_value"))
-            .where(F.col("_secret_of").isNotNull())
+    live = (found.select(F.col("_row").alias("_secret_of"), F.explode(values).alias("_value"))
             .groupBy("_secret_of").agg(F.collect_set("_value").alias("_live_values")))
-    joined = join_checked(docs.alias("docs"), live, F.col(f"docs.{id_col}") == F.col("_secret_of"), "left", 50_000)
+    joined = join_checked(numbered.alias("docs"), live, F.col("docs._row") == F.col("_secret_of"), "left", 50_000)
     # Longest first: a value may be part of another.
     longest_first = F.expr("array_sort(_live_values, (a, b) -> length(b) - length(a))")
     masked = F.when(F.col("_live_values").isNull(), F.col(f"docs.{text_col}")).otherwise(
