@@ -10,7 +10,7 @@ whole text in the fewest bits wins.
 
 Defined results: a null text, and one without any letter, is ``und`` with score 0. Every input row
 gives one result row, also when ids are null or repeated. Without any labelled text to learn from,
-every text is ``und``.
+every text is ``und``. With limits, so is a text that takes far more bits than usual even in its best language.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ SAMPLE_TEXTS = 600
 # Distinct byte symbols. Rarer bytes share the last one.
 SYMBOLS = 56
 ORDER = 3
+# A text in none of the languages takes more than this many times the usual bits a byte of the best one, and
+# some bits more, as a number or a key weighs much in a short text.
+FAR_ABOVE, SHORT_TEXT_BITS = 1.75, 256
 # Bytes scored at once.
 WINDOW = 500_000
 
@@ -44,6 +47,8 @@ class ContextTrees:
     symbol_of: np.ndarray
     row_of: np.ndarray
     bits: np.ndarray
+    # The most bits a byte that a text of each language may take.
+    limits: np.ndarray | None = None
 
     def lengths(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Bits that each language takes for each flat text, as rows of texts and columns of languages."""
@@ -59,6 +64,11 @@ class ContextTrees:
             total[inside] += np.add.reduceat(bits, np.maximum(ends[inside] - low, 0), axis=0)
         return total
 
+    def least(self, data: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Bits of each text in its best language, with those that tell apart the bytes of the shared symbol."""
+        shared = np.concatenate([[0], np.cumsum(self.symbol_of[data] == SYMBOLS - 1)])
+        return lengths.min(1) + np.log2(257 - SYMBOLS) * (shared[ends[1:]] - shared[ends[:-1]])
+
 
 def _probabilities(symbols: np.ndarray, rows: np.ndarray, row_of: np.ndarray) -> list[np.ndarray]:
     """Of each symbol after each context of 0 to ORDER symbols, by one language's text; of the longest, only those in ``rows``."""
@@ -110,9 +120,28 @@ def fit(texts: dict[str, list[bytes]]) -> ContextTrees:
     return ContextTrees(languages, symbol_of, row_of, bits)
 
 
+def usual_limits(texts: dict[str, list[bytes]]) -> np.ndarray:
+    """The limit of each language, from how half of its texts are coded by models of the other half.
+
+    A language with fewer than two texts has nothing to compare with, and no limit.
+    """
+    halves = fit({name: own[::2] for name, own in texts.items()})
+    limits = np.full(len(halves.languages), np.inf)
+    for k, name in enumerate(halves.languages):
+        own = [text for text in texts[name][1::2] if text]
+        if own:
+            data, ends = np.frombuffer(b"".join(own), np.uint8), np.cumsum([0] + [len(text) for text in own])
+            lengths = halves.lengths(data, ends)[:, k:k + 1]
+            limits[k] = FAR_ABOVE * np.median(halves.least(data, ends, lengths) / np.diff(ends))
+    return limits
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          sample_texts: int = SAMPLE_TEXTS) -> ContextTrees:
-    """Learn from labelled documents: at most ``sample_texts`` of each language, drawn by a hash of their id."""
+          sample_texts: int = SAMPLE_TEXTS, with_limits: bool = False) -> ContextTrees:
+    """Learn from labelled documents: at most ``sample_texts`` of each language, drawn by a hash of their id.
+
+    ``with_limits`` also learns to tell texts in other languages.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     by_hash = Window.partitionBy("lang").orderBy("draw", "id")
     drawn = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"))
@@ -123,7 +152,11 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     texts: dict[str, list[bytes]] = {}
     for row in chosen.select(F.col(lang_col), F.lower(text_col)).toLocalIterator():
         texts.setdefault(row[0], []).append(row[1].encode())
-    return fit({name: sorted(found) for name, found in texts.items()})
+    texts = {name: sorted(found) for name, found in texts.items()}
+    limits = usual_limits(texts) if with_limits else None
+    trees = fit(texts)
+    trees.limits = limits
+    return trees
 
 
 def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,10 +176,16 @@ def with_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text",
         for batch in batches:
             found, scores = [], []
             for part in slices(iter([pa.record_batch([batch], ["text"])]), 0):
-                bits = own.lengths(*flat(part.column(0)))
+                data, ends = flat(part.column(0))
+                bits = own.lengths(data, ends)
                 best = bits.argmin(1)
                 belief = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-                found.append(np.array(own.languages, object)[best])
+                names = np.array(own.languages, object)[best]
+                if own.limits is not None:
+                    usual = own.limits[best] * np.maximum(np.diff(ends), 1) + SHORT_TEXT_BITS
+                    other = own.least(data, ends, bits) > usual
+                    names[other], belief[other] = UNKNOWN, 0
+                found.append(names)
                 scores.append(belief)
             yield pa.StructArray.from_arrays(
                 [pa.array(np.concatenate(found) if found else [], pa.string()),

@@ -25,8 +25,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, and name the language of those that lack it."""
-    found = language.with_language(docs, language.train(docs), lang_name="_lang", score_name="_belief")
+    """Drop documents in none of the labelled languages, and name the language of those that lack it.
+
+    Without any label there is nothing to learn from, and all documents stay.
+    """
+    trees = language.train(docs, with_limits=True)
+    if not trees.languages:
+        return docs
+    found = language.with_language(docs, trees, lang_name="_lang", score_name="_belief")
     named = F.coalesce("lang", "_lang").alias("lang")
     return found.where(F.col("_lang") != language.UNKNOWN).select(*[named if c == "lang" else F.col(c) for c in docs.columns])
 
