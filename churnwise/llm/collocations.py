@@ -1,17 +1,18 @@
 """Collocations: word sequences that occur together far more often than their parts suggest.
 
-Every occurrence of a phrase is the start of a suffix of its piece of text, so the counts of all
-phrases are found in a suffix tree, cut off at the longest phrase. The tree never exists as a whole.
-It is partitioned by prefixes, each small enough for the memory budget of one task:
+Every occurrence of a phrase starts a suffix of its piece of text, so the counts of all phrases are
+found in a suffix tree, cut off at the longest phrase. The tree never exists as a whole. It is
+partitioned by prefixes, each small enough for the memory of one task:
 
-* Each slice of text becomes small trees, one for each first word: its continuations and how often
-  they occur. Slices are bounded, so repeated text shrinks here whatever its share of the corpus.
-* A prefix whose continuations exceed the budget is extended by the next word, until all prefixes
-  fit (or are whole phrases, which are plain counts).
-* Prefixes are grouped up to the budget, and each group's subtree is built on its own: equal leaves are
-  added up, and an inner node counts the total of its leaves.
+* Words are counted first. A word that starts more suffixes than its share of the memory budget is
+  extended by the next one, and a pair that is still too frequent is extended to a whole phrase.
+* Prefixes are grouped up to the budget, and every suffix goes to the group of its prefix. Suffixes that are
+  equal within a slice of text go there once, so repeated text shrinks whatever its share of the corpus.
+* Each group's subtree is built on its own: equal leaves are added up, and an inner node counts the
+  total of its leaves. Nodes above a prefix are known from the first step.
 
-Phrases that are too rare are dropped at the nodes. All that is left is scored with plain joins.
+Which prefixes are extended is kept in a bit field of fixed size, under the hash of the prefix. A light
+prefix may share the bit of a heavy one. It is then extended, too, which changes no count.
 
 Defined results: null texts count as empty, and null languages as ``und``. Upper-case letters A to Z count as
 lower-case ones. Rows are documents of their own even if they repeat an id. No words give no rows.
@@ -23,19 +24,17 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.joins import join_checked
 from churnwise.llm.tables import pinned, read, table_of
-from churnwise.llm.texts import flat, slices
+from churnwise.llm.texts import flat, mixed, slices
 
-# Text turned into small trees at once, and leaves that one task may hold.
-SLICE_BYTES, LEAF_BUDGET = 4_000_000, 1_000_000
-LONGEST = 3
-TREES = "lang string, prefix string, leaves long, total long, rest binary, counts binary"
+# Text handled at once, suffixes that one task may hold, and bits to mark extended prefixes with.
+SLICE_BYTES, LEAF_BUDGET, BITS = 6_000_000, 1_000_000, 1 << 22
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -55,46 +54,17 @@ def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(_offsets(lengths)), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings in a row, and where each starts and ends."""
-    _, ends, data = strings.buffers()
-    ends = np.frombuffer(ends, np.int32)[strings.offset:strings.offset + len(strings) + 1] if len(strings) else np.zeros(1, np.int32)
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    return data[ends[0]:ends[-1]], ends - ends[0]
-
-
 def _cut(phrases: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The first word of each phrase, and what follows it."""
-    data, ends = _content(phrases)
-    lengths, first = np.diff(ends), pc.find_substring(phrases, " ").to_numpy()
+    """What stands before and after the tab in each string."""
+    _, ends, data = phrases.buffers()
+    ends = np.frombuffer(ends, np.int32)[phrases.offset:phrases.offset + len(phrases) + 1]
+    data, ends = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+    lengths, first = np.diff(ends), pc.find_substring(phrases, "\t").to_numpy()
     first = np.where(first < 0, lengths, first)
     place, end = np.arange(len(data)) - np.repeat(ends[:-1], lengths), np.repeat(first, lengths)
     return _strings(data[place < end], first), _strings(data[place > end], np.maximum(lengths - first - 1, 0))
 
 
-def _trees(langs: pa.Array, prefixes: pa.Array, row: np.ndarray, rest: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """Trees as rows, from their leaves: the row of each (in order), its continuation and its count."""
-    bounds = np.searchsorted(row, np.arange(len(prefixes) + 1)).astype(np.int32)
-    # Each continuation ends with a line feed, which no word holds.
-    text, ends = _content(pc.binary_join_element_wise(rest, "", "\n"))
-    counts = np.ascontiguousarray(counts, np.int64)
-    joined = pa.Array.from_buffers(pa.binary(), len(prefixes), [None, pa.py_buffer(ends[bounds]), pa.py_buffer(np.ascontiguousarray(text))])
-    numbers = pa.Array.from_buffers(pa.binary(), len(prefixes), [None, pa.py_buffer(bounds * np.int32(4)), pa.py_buffer(counts.astype(np.int32))])
-    totals = np.add.reduceat(counts, bounds[:-1]) if len(prefixes) else counts
-    return pa.RecordBatch.from_arrays([langs, prefixes, pa.array(np.diff(bounds), pa.int64()), pa.array(totals), joined, numbers],
-                                      ["lang", "prefix", "leaves", "total", "rest", "counts"])
-
-
-def _leaves(rest: pa.Array, counts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The leaves of trees given as rows; the inverse of ``_trees``."""
-    data = np.frombuffer(b"".join(rest.to_pylist()), np.uint8)
-    feeds = data == 10
-    lengths = np.diff(np.append(-1, np.flatnonzero(feeds))) - 1
-    numbers = counts.to_pylist()
-    row = np.repeat(np.arange(len(numbers)), [len(own) // 4 for own in numbers])
-    return row, _strings(data[~feeds], lengths), np.frombuffer(b"".join(numbers), np.int32).astype(np.int64)
-
-
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The words of flat texts, the text of each, and the number of breaks before each."""
     data, ends = flat(texts)
@@ -110,99 +80,153 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     return words, np.searchsorted(ends, starts, "right") - 1, np.cumsum(_BREAK[data], dtype=np.int32)[starts]
 
 
-def small_trees(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-    """The truncated suffixes of all words in a slice, as one tree for each language and first word."""
-    words, text, breaks = _words(texts)
-    ids, vocabulary, spoken = words.indices.to_numpy(), words.dictionary, langs.dictionary_encode()
-    lang, size = spoken.indices.to_numpy()[text].astype(np.int64), len(words.dictionary) + 1
-    joined = (text[1:] == text[:-1]) & (breaks[1:] == breaks[:-1])
-    # One more than the number of the next word and of the one after it, in the same piece of text; 0 for none.
-    second, third = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-    second[:-1] = np.where(joined, ids[1:] + 1, 0)
-    third[:-2] = np.where(joined[:-1] & joined[1:], ids[2:] + 1, 0)
-    heads, head = np.unique(lang * size + ids, return_inverse=True)
-    tails, tail = np.unique(second * size + third, return_inverse=True)
-    leaves, counts = np.unique(head * len(tails) + tail, return_counts=True)
-    row, tail = np.divmod(leaves, max(len(tails), 1))
-    second, third = np.divmod(tails[tail], size)
-    terms = pa.concat_arrays([pa.array([""]), vocabulary])
-    rest = pc.binary_join_element_wise(terms.take(pa.array(second)), terms.take(pa.array(third, mask=third == 0)), " ", null_handling="skip")
-    return _trees(spoken.dictionary.take(pa.array(heads // size)), vocabulary.take(pa.array(heads % size)), row, rest, counts)
-
-
-def _planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, 1, SLICE_BYTES):
-        yield small_trees(part.column(1), part.column(0))
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same trees, each split by the next word. Leaves that end at the prefix have none, and go."""
-    for part in slices(batches, 4, SLICE_BYTES):
-        row, rest, counts = _leaves(part.column(4), part.column(5))
-        following, later = _cut(rest)
-        following = following.dictionary_encode()
-        size = max(len(following.dictionary), 1)
-        heads, head = np.unique(row * size + following.indices.to_numpy(), return_inverse=True)
-        order = np.argsort(head, kind="stable")
-        of_row, word = pa.array(heads // size), following.dictionary.take(pa.array(heads % size))
-        trees = _trees(part.column(0).take(of_row), pc.binary_join_element_wise(part.column(1).take(of_row), word, " "),
-                       head[order], later.take(pa.array(order)), counts[order])
-        yield trees.filter(pc.greater(pc.binary_length(word), 0))
-
-
-def subtree(trees: pa.Table, least: int) -> pa.Table:
-    """All phrases of a group of prefixes that occur ``least`` times or more, with their counts."""
-    trees = trees.combine_chunks()
-    row, rest, counts = _leaves(trees["rest"].combine_chunks(), trees["counts"].combine_chunks())
-    named = pc.binary_join_element_wise(trees["lang"], trees["prefix"], "\n").combine_chunks().dictionary_encode()
-    lang, prefix = pc.split_pattern(named.dictionary, "\n").flatten().to_numpy(zero_copy_only=False).reshape(-1, 2).T
-    root, rest = named.indices.to_numpy()[row].astype(np.int64), rest.dictionary_encode()
-    following, later = _cut(rest.dictionary)
-    following, tail = following.dictionary_encode(), rest.indices.to_numpy()
-    # From the roots to the leaves: nothing, the next word, and all of the continuation if it holds two words.
-    next_word, whole = following.indices.to_numpy()[tail], np.where(pc.binary_length(later).to_numpy()[tail] > 0, tail, -1)
-    next_word = np.where(pc.binary_length(following.dictionary).to_numpy()[next_word] > 0, next_word, -1)
+class Suffixes:
+    """The truncated suffixes of all words in a slice of text: equal ones are one leaf with a count.
+
+    ``first``, ``second`` and ``third`` are numbers of words; 0 stands for none, where the piece of text ends.
+    """
+
+    def __init__(self, texts: pa.Array, langs: pa.Array, size: int = 3):
+        words, text, breaks = _words(texts)
+        spoken, ids = langs.dictionary_encode(), words.indices.to_numpy().astype(np.int64) + 1
+        self.langs, self.words = spoken.dictionary, pa.concat_arrays([pa.array([""]), words.dictionary])
+        joined = (text[1:] == text[:-1]) & (breaks[1:] == breaks[:-1])
+        second, third = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+        if size > 1:
+            second[:-1] = np.where(joined, ids[1:], 0)
+        if size > 2:
+            third[:-2] = np.where(joined[:-1] & joined[1:], ids[2:], 0)
+        n = len(self.words)
+        heads, head = np.unique(spoken.indices.to_numpy()[text].astype(np.int64) * n + ids, return_inverse=True)
+        tails, tail = np.unique(second * n + third, return_inverse=True)
+        leaves, self.counts = np.unique(head * len(tails) + tail, return_counts=True)
+        head, tail = np.divmod(leaves, max(len(tails), 1))
+        self.lang, self.first = np.divmod(heads[head], n)
+        self.second, self.third = np.divmod(tails[tail], n)
+        # Hashes of the first word, of the first two, and of all three, the language included.
+        of_word = pd.util.hash_array(self.words.to_numpy(zero_copy_only=False), categorize=False)
+        code, self.codes = pd.util.hash_array(self.langs.to_numpy(zero_copy_only=False), categorize=False)[self.lang], []
+        for word in (self.first, self.second, self.third):
+            code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + of_word[word])
+            self.codes.append(code)
+
+    def keep(self, rows: np.ndarray) -> None:
+        """Drop all leaves but those in ``rows``, which may also put them in order."""
+        self.lang, self.first, self.second, self.third = (own[rows] for own in (self.lang, self.first, self.second, self.third))
+        self.counts, self.codes = self.counts[rows], [code[rows] for code in self.codes]
+
+    def phrases(self) -> pa.Array:
+        """The words of each leaf: a space after the first one, a tab after the second one, if another follows."""
+        one, two, three = (self.words.take(pa.array(own, mask=own == 0)) for own in (self.first, self.second, self.third))
+        return pc.binary_join_element_wise(pc.binary_join_element_wise(one, two, " ", null_handling="skip"), three, "\t", null_handling="skip")
+
+
+def _marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = (codes % np.uint64(BITS)).astype(np.int64)
+    return bits[place >> 3] >> (place & 7) & 1 == 1
+
+
+def _prefix_counts(docs: DataFrame, words: int, extended: np.ndarray | None = None) -> DataFrame:
+    """How often each word occurs, or each pair whose first word is extended: (lang, phrase, code, f)."""
+    shared = docs.sparkSession.sparkContext.broadcast(extended)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 1, SLICE_BYTES):
+            found = Suffixes(part.column(1), part.column(0), words)
+            if words == 2:
+                found.keep(np.flatnonzero((found.second > 0) & _marked(shared.value, found.codes[0])))
+            yield pa.RecordBatch.from_arrays(
+                [found.langs.take(pa.array(found.lang)), found.phrases(), pa.array(found.codes[words - 1].view(np.int64)),
+                 pa.array(found.counts)], ["lang", "phrase", "code", "f"])
+
+    counted = docs.mapInArrow(count, "lang string, phrase string, code long, f long")
+    return counted.groupBy("lang", "phrase", "code").agg(F.sum("f").alias("f"))
+
+
+def _bits(counts: DataFrame, limit: int) -> np.ndarray:
+    """The bit field of all prefixes that occur more than ``limit`` times. It has the same size for any corpus."""
+    place = F.when(F.col("code") >= 0, F.col("code") % BITS).otherwise((F.col("code") % BITS + BITS) % BITS)
+    bytes_ = (counts.where(F.col("f") > limit).select(place.alias("place")).groupBy((F.col("place") / 8).cast("int").alias("at"))
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("place") % 8).cast("int"))).alias("value")))
+    out = np.zeros(BITS // 8, np.uint8)
+    for row in bytes_.toLocalIterator():
+        out[row.at] = row.value
+    return out
+
+
+def _routed(docs: DataFrame, extended: list[np.ndarray], groups: int) -> DataFrame:
+    """All suffixes of two words or more, as (group, depth, phrases, counts); ``depth`` is the length of their prefix."""
+    shared = docs.sparkSession.sparkContext.broadcast(extended)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 1, SLICE_BYTES):
+            found = Suffixes(part.column(1), part.column(0))
+            word, pair = (_marked(bits, code) for bits, code in zip(shared.value, found.codes))
+            depth = 1 + word + (word & pair)
+            code = np.choose(depth - 1, found.codes)
+            # Leaves that end at an extended prefix are counted with it.
+            place = np.where((found.second > 0) & ((found.third > 0) | (depth < 3)), (code % np.uint64(groups)).astype(np.int64) * 4 + depth, -1)
+            # Leaves of a language lie together, so each row has one.
+            place = np.where(place < 0, -1, place * len(found.langs) + found.lang)
+            order = np.argsort(place, kind="stable")[np.count_nonzero(place < 0):]
+            found.keep(order)
+            rows, starts = np.unique(place[order], return_index=True)
+            bounds = np.append(starts, len(order)).astype(np.int32)
+            _, ends, data = pc.binary_join_element_wise(found.phrases(), "", "\n").buffers()
+            ends = np.frombuffer(ends, np.int32) if len(order) else np.zeros(1, np.int32)
+            bytes_of = lambda offsets, buffer: pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), buffer])
+            place, lang = np.divmod(rows, len(found.langs))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place // 4), pa.array((place % 4).astype(np.int32)), found.langs.take(pa.array(lang)), bytes_of(ends[bounds], data),
+                 bytes_of(bounds * np.int32(4), pa.py_buffer(found.counts.astype(np.int32)))], ["group", "depth", "lang", "phrases", "counts"])
+
+    return docs.mapInArrow(route, "group long, depth int, lang string, phrases binary, counts binary")
+
+
+def subtree(rows: pa.Table, least: int) -> pa.Table:
+    """The phrases at or below the prefixes of one group that occur ``least`` times or more, with their counts."""
     found = []
-    for node, names in ((np.zeros(len(tail), np.int64), None), (next_word, following.dictionary), (whole, rest.dictionary)):
-        inside, size = node >= 0, len(tail) + 1
-        nodes, at = np.unique(root[inside] * size + node[inside], return_inverse=True)
-        totals = np.zeros(len(nodes), np.int64)
-        np.add.at(totals, at, counts[inside])
-        nodes, totals = nodes[totals >= least], totals[totals >= least]
-        phrase = pa.array(prefix[nodes // size], pa.string())
-        if names is not None:
-            phrase = pc.binary_join_element_wise(phrase, names.take(pa.array(nodes % size)), " ")
-        found.append(pa.table([pa.array(lang[nodes // size], pa.string()), phrase, pa.array(totals)], ["lang", "phrase", "f"]))
-    return pa.concat_tables(found)
+    for lang in pc.unique(rows["lang"]).to_pylist():
+        for depth in (1, 2, 3):
+            own = rows.filter((pc.field("lang") == lang) & (pc.field("depth") == depth))
+            data = np.frombuffer(b"".join(own["phrases"].to_pylist()), np.uint8)
+            feeds = data == 10
+            leaves = _strings(data[~feeds], np.diff(np.append(-1, np.flatnonzero(feeds))) - 1).dictionary_encode()
+            counts = np.zeros(len(leaves.dictionary), np.int64)
+            np.add.at(counts, leaves.indices.to_numpy(), np.frombuffer(b"".join(own["counts"].to_pylist()), np.int32))
+            if not len(counts):
+                continue
+            pair, third = _cut(leaves.dictionary)
+            whole = (pc.binary_length(third).to_numpy() > 0) & (counts >= least)
+            longest = pc.binary_join_element_wise(pair.filter(pa.array(whole)), third.filter(pa.array(whole)), " ")
+            found.append((lang, longest, counts[whole]))
+            if depth < 3:
+                pair = pair.dictionary_encode()
+                totals = np.zeros(len(pair.dictionary), np.int64)
+                np.add.at(totals, pair.indices.to_numpy(), counts)
+                found.append((lang, pair.dictionary.filter(pa.array(totals >= least)), totals[totals >= least]))
+    return pa.table([pa.array([x for lang, own, _ in found for x in [lang] * len(own)], pa.string()),
+                     pa.chunked_array([own for _, own, _ in found], pa.string()),
+                     pa.array(np.concatenate([f for *_, f in found]) if found else [], pa.int64())], ["lang", "phrase", "f"])
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,
                   leaf_budget: int = LEAF_BUDGET) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to three words that occur ``least`` times or more, as (lang, phrase, f), and all words of each language (lang, n)."""
-    spark, key = docs.sparkSession, ["lang", "prefix"]
+    spark = docs.sparkSession
     spoken = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    trees = table_of(spark, spoken.mapInArrow(_planted, TREES), "phrase-trees")
-    words = pinned(trees.groupBy("lang").agg(F.sum("total").alias("n")))
-    fitting, counted = [], []
-    for _ in range(LONGEST - 1):
-        sizes = trees.groupBy(*key).agg(F.sum("leaves").alias("leaves"), F.sum("total").alias("f"))
-        # At most one prefix for each quarter of a budget.
-        large = pinned(sizes.where(F.col("leaves") > leaf_budget // 4))
-        fitting.append(join_checked(trees, large.select(*key), key, "left_anti"))
-        counted.append(large.select("lang", F.col("prefix").alias("phrase"), "f"))
-        if large.isEmpty():
-            break
-        trees = table_of(spark, join_checked(trees, large.select(*key), key, "left_semi").select(trees.columns)
-                         .mapInArrow(_extended, TREES), "phrase-trees")
-    else:
-        # Whole phrases have nothing below them.
-        counted.append(trees.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("f")))
-    light = reduce(DataFrame.unionByName, fitting)
-    groups = 1 + 2 * (light.agg(F.sum("leaves")).first()[0] or 0) // leaf_budget
-    grouped = light.withColumn("group", F.pmod(F.xxhash64(*key), F.lit(groups))).groupBy("group")
-    counted.append(grouped.applyInArrow(lambda group: subtree(group, least), "lang string, phrase string, f long"))
-    counts = reduce(DataFrame.unionByName, counted).where(F.col("f") >= least)
-    return table_of(spark, counts, "phrase-counts"), words
+    words = pinned(_prefix_counts(spoken, 1))
+    totals = pinned(words.groupBy("lang").agg(F.sum("f").alias("n")))
+    extended = [_bits(words, leaf_budget // 4)]
+    pairs = pinned(_prefix_counts(spoken, 2, extended[0]))
+    extended.append(_bits(pairs, leaf_budget // 4))
+    shared = spark.sparkContext.broadcast(extended[1])
+    marked = F.arrow_udf(lambda code: pa.array(_marked(shared.value, code.to_numpy().view(np.uint64))), "boolean")
+    groups = 1 + 2 * (totals.agg(F.sum("n")).first()[0] or 0) // leaf_budget
+    below = _routed(spoken, extended, groups).groupBy("group").applyInArrow(
+        lambda rows: subtree(rows, least), "lang string, phrase string, f long")
+    known = [own.where(F.col("f") >= least).select("lang", "phrase", "f") for own in (words, pairs.where(marked("code")))]
+    return table_of(spark, reduce(DataFrame.unionByName, known, below), "phrase-counts"), totals
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,
