@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
@@ -36,8 +36,8 @@ COUNTERS = 1 << 20
 # inverted list, counted in listed pairs.
 LARGEST_LIGHT = 200
 SCAN_WORK = 3
-# Comparisons with a central member before the rest is compared in full.
-STAR_ROUNDS = 2
+# Rounds of comparisons with a central member that every list gets, and the most members that are compared in full after them.
+STAR_ROUNDS, SHORT_LIST = 2, 500
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> list[np.ndarray]:
@@ -169,13 +169,13 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, profile binary, marks array<long>, reach array<int>")
 
 
-class _Comparison:
+class SetComparison:
     """Exact comparison of sets, given the texts and one row (id, size, profile) for each set."""
 
     def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
         self.docs, self.profiles, self.words, self.percent = docs, classes.select("id", "size", "profile"), words, percent
 
-    def _possible(self, pairs: DataFrame) -> DataFrame:
+    def possible(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that the profiles do not rule out. Profiles are a small part of the sets."""
         percent = self.percent
 
@@ -191,7 +191,7 @@ class _Comparison:
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose sets are similar."""
         words = self.words
-        pairs = pinned(self._possible(pinned(pairs.distinct())))
+        pairs = pinned(self.possible(pinned(pairs.distinct())))
         members = pairs.select(F.explode(F.array("a", "b")).alias("_member")).distinct()
 
         def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,22 +210,34 @@ class _Comparison:
         return rows.where(100 * shared >= self.percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _links(listed: DataFrame, compare: _Comparison) -> DataFrame | None:
-    """Links that hold all similar sets together, from the lists (mark, reach, id, size) that hold two sets or more."""
+def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
+    """Links that hold all similar sets together, from the lists (mark, reach, id, size) that hold two sets or more.
+
+    Every round compares all members of a list with its centre, or with more centres in later rounds. Members
+    that have come together by then need no comparison. What is left of a list is compared in full once it is short.
+    """
     percent = compare.percent
     most = F.least("reach", "other_reach")
     alike = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
     # A set without shingles of its own is found in more lists: it is the centre of its copies.
     ranked = listed.join(listed.groupBy("id").agg((F.count(F.lit(1)) / F.max("size")).alias("rank")), "id")
-    links, group = None, pinned(ranked.withColumn("component", F.col("id")))
-    for _ in range(STAR_ROUNDS):
-        centres = group.groupBy("mark").agg(
-            F.max(F.struct("rank", (-F.col("id")).alias("id"), "component", "size", "reach")).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        centres = pinned(centres.select("mark", (-F.col("centre.id")).alias("a"), F.col("centre.component").alias("of_a"),
-                                        F.col("centre.size").alias("other_size"), F.col("centre.reach").alias("other_reach")))
-        if centres.isEmpty():
+    links, group, turn = None, pinned(ranked.withColumn("component", F.col("id"))), 0
+    centre = F.min(F.struct((-F.col("rank")).alias("rank"), "id", "component", "size", "reach")).alias("centre")
+    while True:
+        lists = pinned(group.groupBy("mark").agg(
+            centre, F.min("component").alias("low"), F.max("component").alias("high"),
+            F.count_if(F.col("rank") >= 0).alias("left")).where("low < high").drop("low", "high"))
+        longest = lists.agg(F.max("left")).first()[0]
+        if longest is None:
             return links
+        if turn >= STAR_ROUNDS and longest <= SHORT_LIST:
+            break
+        centres = lists
+        if turn > STAR_ROUNDS:
+            parts = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << turn - STAR_ROUNDS))
+            centres = group.where("rank >= 0").join(lists.select("mark"), "mark").groupBy("mark", parts).agg(centre)
+        centres = pinned(centres.select("mark", F.col("centre.id").alias("a"), F.col("centre.component").alias("of_a"),
+                                        F.col("centre.size").alias("other_size"), F.col("centre.reach").alias("other_reach")))
         pairs = group.join(centres, "mark").where((F.col("component") != F.col("of_a")) & alike)
         found = compare.linked(pairs.select("a", F.col("id").alias("b")))
         links = pinned(found if links is None else links.unionByName(found))
@@ -235,13 +247,33 @@ def _links(listed: DataFrame, compare: _Comparison) -> DataFrame | None:
             group.drop("component").join(components(links), "id", "left").join(met, ["mark", "id"], "left")
             .select("mark", "reach", "id", "size", F.when(F.col("met"), -1.0).otherwise(F.col("rank")).alias("rank"),
                     F.coalesce("component", "id").alias("component")))
-    left = group.where("rank >= 0")
+        turn += 1
+    left = group.where("rank >= 0").join(lists.select("mark"), "mark")
     other = left.select("mark", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("other_size"),
                         F.col("reach").alias("other_reach"))
     rest = left.join(other, "mark").where((F.col("of_a") < F.col("component")) & alike)
     return links.unionByName(compare.linked(rest.select("a", F.col("id").alias("b"))))
 
 
+def shared_lists(spark: SparkSession, postings: DataFrame) -> DataFrame:
+    """The postings (mark, reach, id, size) whose mark two sets or more have. Marks are counted before they meet."""
+    shared = postings.groupBy("mark").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("mark")
+    return table_of(spark, postings.join(shared, "mark").select(*postings.columns), "lists")
+
+
+def with_components(sketches: DataFrame, classes: DataFrame, links: DataFrame | None, id_col: str) -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``, from the links between classes of equal sets."""
+    empty = classes.select("id", F.col("id").alias("component")).limit(0)
+    joined = pinned(components(links)) if links is not None else empty
+    # Only sets with copies or links need a look-up; all other documents are their own group.
+    groups = pinned(classes.where("copies > 1").select("one", "two", "size", "id").unionByName(
+        classes.where("copies = 1").join(joined.select("id"), "id", "left_semi").select("one", "two", "size", "id"))
+        .join(joined, "id", "left").select("one", "two", "size", F.coalesce("component", "id").alias("component")))
+    result = sketches.select("id", "one", "two", "size").join(groups, ["one", "two", "size"], "left")
+    return result.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+                         F.coalesce("component", "id").alias("component_id"))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id of its group.
@@ -259,18 +291,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.min_by("profile", "id").alias("profile"), F.count(F.lit(1)).alias("copies")), "classes")
     postings = (classes.select(F.explode(F.arrays_zip("signatures.marks", "signatures.reach")).alias("signature"), "id", "size")
                 .select(F.col("signature.marks").alias("mark"), F.col("signature.reach").alias("reach"), "id", "size"))
-    listed = table_of(spark, postings.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("mark")))
-                      .where("sets > 1").drop("sets"), "lists")
-    links = _links(listed, _Comparison(named, classes, words, percent))
-    empty = classes.select("id", F.col("id").alias("component")).limit(0)
-    joined = pinned(components(links)) if links is not None else empty
-    # Only sets with copies or links need a look-up; all other documents are their own group.
-    groups = pinned(classes.where("copies > 1").select("one", "two", "size", "id").unionByName(
-        classes.where("copies = 1").join(joined.select("id"), "id", "left_semi").select("one", "two", "size", "id"))
-        .join(joined, "id", "left").select("one", "two", "size", F.coalesce("component", "id").alias("component")))
-    result = sketches.drop("marks", "reach", "profile").join(groups, ["one", "two", "size"], "left")
-    return result.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                         F.coalesce("component", "id").alias("component_id"))
+    links = links_within(shared_lists(spark, postings), SetComparison(named, classes, words, percent))
+    return with_components(sketches, classes, links, id_col)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
