@@ -36,8 +36,8 @@ COUNTERS = 1 << 20
 # inverted list, counted in listed pairs.
 LARGEST_LIGHT = 200
 SCAN_WORK = 3
-# Rounds of comparisons with a central member that every list gets, and the most members that are compared in full after them.
-STAR_ROUNDS, SHORT_LIST = 2, 500
+# Rounds of comparisons with a central member that every list gets, and the most pairs of a list that are compared in full after them.
+STAR_ROUNDS, FEW_PAIRS = 2, 250_000
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> list[np.ndarray]:
@@ -214,7 +214,7 @@ def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
     """Links that hold all similar sets together, from the lists (mark, reach, id, size) that hold two sets or more.
 
     Every round compares all members of a list with its centre, or with more centres in later rounds. Members
-    that have come together by then need no comparison. What is left of a list is compared in full once it is short.
+    that have come together by then need no comparison. What is left of a list is compared in full once it is little.
     """
     percent = compare.percent
     most = F.least("reach", "other_reach")
@@ -224,13 +224,16 @@ def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
     links, group, turn = None, pinned(ranked.withColumn("component", F.col("id"))), 0
     centre = F.min(F.struct((-F.col("rank")).alias("rank"), "id", "component", "size", "reach")).alias("centre")
     while True:
-        lists = pinned(group.groupBy("mark").agg(
-            centre, F.min("component").alias("low"), F.max("component").alias("high"),
-            F.count_if(F.col("rank") >= 0).alias("left")).where("low < high").drop("low", "high"))
-        longest = lists.agg(F.max("left")).first()[0]
-        if longest is None:
+        # Members that are already connected are counted together first: only pairs between components are left.
+        left = F.count_if(F.col("rank") >= 0)
+        lists = pinned(group.groupBy("mark", "component").agg(centre, left.alias("left"))
+                       .groupBy("mark").agg(F.min("centre").alias("centre"), F.count(F.lit(1)).alias("components"),
+                                            (F.sum("left") * F.sum("left") - F.sum(F.col("left") * F.col("left"))).alias("pairs"))
+                       .where("components > 1").drop("components"))
+        most_pairs = lists.agg(F.max("pairs")).first()[0]
+        if most_pairs is None:
             return links
-        if turn >= STAR_ROUNDS and longest <= SHORT_LIST:
+        if turn >= STAR_ROUNDS and most_pairs <= 2 * FEW_PAIRS:
             break
         centres = lists
         if turn > STAR_ROUNDS:
