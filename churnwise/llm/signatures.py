@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from churnwise.llm.tables import pinned, read, table_of
 from churnwise.llm.texts import flat, mixed, slices
 
 PLACES, CHUNKS = 64, 12
+# Members of a list that are compared with each other in one go, postings in one task, and pairs looked at at once.
+BLOCK, TASK_ROWS, PAIRS = 2_000, 50_000, 200_000
 MOST_ERRORS = 2 * CHUNKS - 1
 _FACTORS = np.random.default_rng(20240611).integers(0, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -79,9 +82,40 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, signature binary, marks array<long>")
 
 
+def near_pairs(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs (a, b) with near signatures from postings (cell, block, id, size, component, signature).
+
+    Pairs lie in the same cell, in different components, and in different blocks if the cell has two.
+    """
+    rows = rows.take(pc.sort_indices(rows["cell"])).combine_chunks()
+    cell, block, size = (rows[name].to_numpy() for name in ("cell", "block", "size"))
+    component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+    ends = np.searchsorted(cell, cell, "right")
+    first_block, last_block = np.minimum.reduceat(block, starts := np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))), np.maximum.reduceat(block, starts)
+    two = np.repeat(first_block != last_block, np.diff(np.append(starts, len(cell))))
+    partners = ends - np.arange(len(cell)) - 1
+    bounds, low, found = np.append(0, np.cumsum(partners)), 0, []
+    while low < len(cell):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PAIRS, "right")) - 1)
+        a = np.repeat(np.arange(low, high), partners[low:high])
+        b = a + 1 + np.arange(len(a)) - np.repeat(bounds[low:high] - bounds[low], partners[low:high])
+        few, many = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        open_ = (component[a] != component[b]) & (100 * few >= percent * many) & (~two[a] | (block[a] != block[b]))
+        a, b = a[open_], b[open_]
+        near = (signed[a] != signed[b]).sum(1) <= MOST_ERRORS
+        found.append(np.stack([a[near], b[near]]))
+        low = high
+    a, b = np.concatenate(found, axis=1)
+    return pa.table([rows["id"].take(pa.array(a)), rows["id"].take(pa.array(b))], ["a", "b"])
+
+
 class SignatureComparison(SetComparison):
     """Exact comparison of the sets whose signatures (id, signature) are near each other."""
 
+    # Signatures tell so much faster that no list needs further rounds.
+    few_pairs = 1 << 62
+
     def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
         self.docs, self.signatures, self.words, self.percent = docs, classes.select("id", "signature"), words, percent
 
@@ -95,6 +129,22 @@ class SignatureComparison(SetComparison):
         a, b = (self.signatures.select(F.col("id").alias(own), F.col("signature").alias(f"of_{own}")) for own in "ab")
         return pairs.join(a, "a").join(b, "b").where(F.arrow_udf(near, "boolean")("of_a", "of_b")).select("a", "b")
 
+    def left_over(self, lists: DataFrame) -> DataFrame:
+        """The pairs (a, b) of lists (mark, id, size, component) whose components differ and whose signatures are near.
+
+        Long lists are dealt out in blocks: each pair of blocks is a cell, and many cells make a task.
+        """
+        percent = self.percent
+        blocks = lists.groupBy("mark").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+        own = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+        dealt = pinned(lists.join(blocks, "mark").select("mark", "id", "size", "component", own, "blocks").select("*", other).select(
+            F.xxhash64("mark", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "id", "size", "component"))
+        tasks = 1 + dealt.count() // TASK_ROWS
+        kind = dealt.schema["id"].dataType.simpleString()
+        return (dealt.join(self.signatures, "id").groupBy(F.pmod("cell", F.lit(tasks)))
+                .applyInArrow(lambda rows: near_pairs(rows, percent), f"a {kind}, b {kind}"))
+
 
 def signature_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      words: int = 5, percent: int = 80) -> DataFrame:

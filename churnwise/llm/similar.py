@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
@@ -169,9 +169,17 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, profile binary, marks array<long>, reach array<int>")
 
 
+def _alike(percent: int) -> Column:
+    """Whether two postings can belong to similar sets, by what is left of them."""
+    most = F.least("reach", "other_reach")
+    return 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
+
+
 class SetComparison:
     """Exact comparison of sets, given the texts and one row (id, size, profile) for each set."""
 
+    few_pairs = FEW_PAIRS
+
     def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
         self.docs, self.profiles, self.words, self.percent = docs, classes.select("id", "size", "profile"), words, percent
 
@@ -188,6 +196,12 @@ class SetComparison:
         return (pairs.join(a, "a").join(b, "b")
                 .where(F.arrow_udf(possible, "boolean")("of_a", "of_b", F.col("size_a") + F.col("size_b"))).select("a", "b"))
 
+    def left_over(self, lists: DataFrame) -> DataFrame:
+        """The pairs (a, b) of lists (mark, reach, id, size, component) whose components still differ."""
+        other = lists.select("mark", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("other_size"),
+                             F.col("reach").alias("other_reach"))
+        return lists.join(other, "mark").where((F.col("of_a") < F.col("component")) & _alike(self.percent)).select("a", F.col("id").alias("b"))
+
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose sets are similar."""
         words = self.words
@@ -216,9 +230,7 @@ def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
     Every round compares all members of a list with its centre, or with more centres in later rounds. Members
     that have come together by then need no comparison. What is left of a list is compared in full once it is little.
     """
-    percent = compare.percent
-    most = F.least("reach", "other_reach")
-    alike = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
+    alike = _alike(compare.percent)
     # A set without shingles of its own is found in more lists: it is the centre of its copies.
     ranked = listed.join(listed.groupBy("id").agg((F.count(F.lit(1)) / F.max("size")).alias("rank")), "id")
     links, group, turn = None, pinned(ranked.withColumn("component", F.col("id"))), 0
@@ -233,7 +245,7 @@ def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
         most_pairs = lists.agg(F.max("pairs")).first()[0]
         if most_pairs is None:
             return links
-        if turn >= STAR_ROUNDS and most_pairs <= 2 * FEW_PAIRS:
+        if turn >= STAR_ROUNDS and most_pairs <= 2 * compare.few_pairs:
             break
         centres = lists
         if turn > STAR_ROUNDS:
@@ -251,11 +263,7 @@ def links_within(listed: DataFrame, compare: SetComparison) -> DataFrame | None:
             .select("mark", "reach", "id", "size", F.when(F.col("met"), -1.0).otherwise(F.col("rank")).alias("rank"),
                     F.coalesce("component", "id").alias("component")))
         turn += 1
-    left = group.where("rank >= 0").join(lists.select("mark"), "mark")
-    other = left.select("mark", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("other_size"),
-                        F.col("reach").alias("other_reach"))
-    rest = left.join(other, "mark").where((F.col("of_a") < F.col("component")) & alike)
-    return links.unionByName(compare.linked(rest.select("a", F.col("id").alias("b"))))
+    return links.unionByName(compare.linked(compare.left_over(group.where("rank >= 0").join(lists.select("mark"), "mark"))))
 
 
 def shared_lists(spark: SparkSession, postings: DataFrame) -> DataFrame:
