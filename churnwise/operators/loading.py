@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
@@ -21,6 +22,7 @@ from churnwise.operators.accrual import accrued_charges
 from churnwise.operators.oracle import sql_list
 from churnwise.operators.quality import orphan_keys, repeated_keys
 from churnwise.schemas import DEFAULTS, DOMAINS, NOT_NULL, SCHEMAS, WIDTHS
+from churnwise.settings import checkpoint_dir
 
 REJECT_RULES = "reject_rules"
 
@@ -101,6 +103,19 @@ def _keep_first(df: DataFrame, key: list[str], order: str, rule: str) -> DataFra
     ).drop("_first")
 
 
+def _keep_first_sorted(df: DataFrame, key: list[str], order: str, rule: str) -> DataFrame:
+    """As ``_keep_first``, for a key with a few rows each: all rows are sorted by key in one shuffle.
+
+    Rejected rows take no part. They are spread by ``order``, as many may lack the key.
+    """
+    alive = F.size(F.col(REJECT_RULES)) == 0
+    rivals = Window.partitionBy(*key, F.when(~alive, F.col(order))).orderBy(order)
+    loser = alive & (F.col("_place") > 1)
+    return df.withColumn("_place", F.row_number().over(rivals)).withColumn(
+        REJECT_RULES, F.when(loser, F.array_append(F.col(REJECT_RULES), F.lit(rule))).otherwise(F.col(REJECT_RULES))
+    ).drop("_place")
+
+
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row of each key; rows without a key all stay."""
     return df.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()))
@@ -142,7 +157,10 @@ def screen_subscriptions(subscriptions: DataFrame, customers: DataFrame, service
 
 
 def screen_usage(usage: DataFrame, customers: DataFrame) -> Screened:
-    """Usage rules, then one row per (customer_id, record_date): the smallest metric_id wins."""
+    """Usage rules, then one row per (customer_id, record_date): the smallest metric_id wins.
+
+    The screened rows are stored, so accepted and rejected ones come from one pass over the feed.
+    """
     cols = SCHEMAS["usage_metrics"].fieldNames()
     df = _with_duplicate_flag(usage, "metric_id")
     df = _with_orphan_flag(df, "customer_id", customers, "customer_id", "_no_customer")
@@ -150,8 +168,9 @@ def screen_usage(usage: DataFrame, customers: DataFrame) -> Screened:
         ("unique:metric_id", F.col("_dup")),
         ("references:customer_id", F.col("_no_customer")),
     ])
-    df = _keep_first(df, ["customer_id", "record_date"], "metric_id", "unique:customer_id+record_date")
-    return _split(df, cols)
+    df = _keep_first_sorted(df, ["customer_id", "record_date"], "metric_id", "unique:customer_id+record_date")
+    checkpoint_dir(df.sparkSession)
+    return _split(df.select(*cols, REJECT_RULES).checkpoint(), cols)
 
 
 def screen_payments(payments: DataFrame, customers: DataFrame) -> Screened:
@@ -187,23 +206,36 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, order_by: li
     return fresh.where(F.col(key).isNull()).unionByName(join_checked(fresh, firsts, [key, *order_by], "left_semi"))
 
 
-def merge_signup_requests(customers: DataFrame, requests: DataFrame, max_customer_id: int) -> DataFrame:
+def merge_signup_requests(customers: DataFrame, requests: DataFrame, given: DataFrame | None = None) -> DataFrame:
     """New accounts from a sign-up batch, inserted only if their email is absent (insert if absent).
 
     Exact repeated requests count once and rule breakers are skipped. In batch order
     (received_at, then request_id) a request is inserted when its email is NULL or held neither
     by a customer nor by an earlier inserted request, so per email the first candidate wins.
-    Inserted rows get customer_id = max_customer_id + their 1-based position among the inserted
-    rows, created_at = received_at, and the declared default country when it is NULL.
+    Inserted rows get the ids after the largest customer_id, in batch order, created_at =
+    received_at, and the declared default country when it is NULL. ``request_id`` tells where they come from.
+
+    ``given`` holds ids from an earlier run of the batch (request_id, customer_id). They are used again,
+    except those that a customer holds by now.
     """
     cols = SCHEMAS["customers"].fieldNames()
     batch = requests.distinct()
     valid = _screen(batch, row_rules("signup_requests")).where(F.size(F.col(REJECT_RULES)) == 0).drop(REJECT_RULES)
     inserted = insert_if_absent(customers, valid, "email", ["received_at", "request_id"])
-    placed = assign_ids(inserted, [F.col("received_at"), F.col("request_id")], "customer_id", max_customer_id + 1)
-    out = (placed.withColumn("created_at", F.col("received_at"))
+    largest = customers.agg(F.max("customer_id")).first()[0] or 0
+    placed = []
+    if given is not None:
+        taken = join_checked(customers.select("customer_id"), given.select("customer_id"), "customer_id", "left_semi")
+        free = join_checked(given, taken, "customer_id", "left_anti").groupBy("request_id").agg(F.min("customer_id").alias("customer_id"))
+        checkpoint_dir(free.sparkSession)
+        free = free.checkpoint()
+        largest = max(largest, free.agg(F.max("customer_id")).first()[0] or 0)
+        placed.append(inserted.join(free, "request_id"))
+        inserted = inserted.join(free, "request_id", "left_anti")
+    placed.append(assign_ids(inserted, [F.col("received_at"), F.col("request_id")], "customer_id", largest + 1))
+    out = (reduce(lambda a, b: a.unionByName(b), placed).withColumn("created_at", F.col("received_at"))
            .withColumn("country", F.coalesce(F.col("country"), F.lit(DEFAULTS["customers"]["country"]))))
-    return out.select(*[F.col(c).cast(SCHEMAS["customers"][c].dataType) for c in cols])
+    return out.select(*[F.col(c).cast(SCHEMAS["customers"][c].dataType) for c in cols], "request_id").checkpoint()
 
 
 # Reference SQL for the accepted rows of each load (as_of written as a literal).

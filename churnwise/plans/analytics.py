@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import accrual, lifetime
-from churnwise.settings import as_of_date, warehouse_dir
+from churnwise.settings import as_of_date, output_root
 from churnwise.sources.sinks import publish_view, write_table
 from churnwise.sources.tables import read_tables
 
@@ -49,7 +49,7 @@ def segment_churn_report(spark: SparkSession, data_dir: str, as_of=None, output_
     publishes the views ``customer_ltv`` and ``churn_analysis``.
     """
     as_of = as_of_date(spark, as_of)
-    out = (output_dir or warehouse_dir(spark)) + "/segment_churn_report"
+    out = output_root(spark, data_dir, output_dir) + "/segment_churn_report"
     t = read_tables(spark, data_dir, "customers", "subscriptions")
     write_table(accrual.accrue_total_charges(t["subscriptions"], as_of), f"{out}/subscriptions")
     accrued = spark.read.parquet(f"{out}/subscriptions")

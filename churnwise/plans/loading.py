@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import lifetime, loading, quality, risk
 from churnwise.schemas import SCHEMAS, WAREHOUSE_TABLES
-from churnwise.settings import as_of_date, warehouse_dir
+from churnwise.settings import as_of_date, output_root
 from churnwise.sources.sinks import path_exists, publish_view, replace_batch, write_table
 from churnwise.sources.tables import read_tables
 
 
-def _root(spark: SparkSession, output_dir: str | None) -> str:
-    return (output_dir or warehouse_dir(spark)) + "/warehouse"
+def _root(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    return output_root(spark, data_dir, output_dir) + "/warehouse"
 
 
 # The monthly tables are written with each task's rows sorted by date, so the Parquet row
@@ -66,7 +66,7 @@ def _load_one(spark: SparkSession, data_dir: str, table: str, as_of=None, output
         "usage_metrics": lambda: loading.screen_usage(raw["usage_metrics"], raw["customers"]),
         "payments": lambda: loading.screen_payments(raw["payments"], raw["customers"]),
     }[table]()
-    return _declared(_write(spark, screen, _root(spark, output_dir), table), table)
+    return _declared(_write(spark, screen, _root(spark, data_dir, output_dir), table), table)
 
 
 def load_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def full_refresh_warehouse(spark: SparkSession, data_dir: str, as_of=None, outpu
     before anything is written.
     """
     as_of = as_of_date(spark, as_of)
-    root = _root(spark, output_dir)
+    root = _root(spark, data_dir, output_dir)
     raw = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
     if require_valid:
         quality.assert_valid(quality.validate_tables(raw))
@@ -140,19 +140,17 @@ def merge_signup_requests(spark: SparkSession, data_dir: str, output_dir: str |
     The table is partitioned by ``load_batch``: the accounts loaded from ``data_dir`` form
     ``base`` and each sign-up batch its own partition. A batch is merged against every other
     partition and then replaces only its own, so a rerun or a restart after a stop appends no
-    request twice. Returns the rows inserted by this batch.
+    request twice. The customer id given to each request is stored first, and a rerun gives it again
+    unless another account has taken it by then. Returns the rows inserted by this batch.
     """
-    path = (output_dir or warehouse_dir(spark)) + "/customers_with_signups"
+    root = output_root(spark, data_dir, output_dir)
+    path, ids = f"{root}/customers_with_signups", f"{root}/signup_customer_ids"
     raw = read_tables(spark, data_dir, "customers", "signup_requests")
     replace_batch(raw["customers"], path, "load_batch", "base")
-    current = spark.read.parquet(path).where(F.col("load_batch") != batch_id).drop("load_batch")
-    max_id = current.agg(F.max("customer_id")).collect()[0][0] or 0
-    own = f"{path}/load_batch={batch_id}"
-    earlier = spark.read.parquet(own).agg(F.min("customer_id"), F.count(F.lit(1))).first() if path_exists(spark, own) else (None, 0)
-    # A batch that runs again numbers its accounts as before, if they still fit there.
-    start = earlier[0] - 1 if earlier[1] else max_id
-    inserted = loading.merge_signup_requests(current, raw["signup_requests"], start)
-    if earlier[1] and inserted.count() > earlier[1]:
-        inserted = loading.merge_signup_requests(current, raw["signup_requests"], max(max_id, start + earlier[1]))
-    replace_batch(inserted, path, "load_batch", batch_id)
+    others = spark.read.parquet(path).where(F.col("load_batch") != batch_id).drop("load_batch")
+    own = f"{ids}/load_batch={batch_id}"
+    given = spark.read.parquet(own) if path_exists(spark, own) else None
+    inserted = loading.merge_signup_requests(others, raw["signup_requests"], given)
+    replace_batch(inserted.select("request_id", "customer_id"), ids, "load_batch", batch_id)
+    replace_batch(inserted.drop("request_id"), path, "load_batch", batch_id)
     return spark.read.parquet(path).where(F.col("load_batch") == batch_id).drop("load_batch")

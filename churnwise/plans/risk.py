@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import risk
-from churnwise.settings import as_of_date, warehouse_dir
+from churnwise.settings import as_of_date, output_root
 from churnwise.sources.sinks import publish_view, write_table
 from churnwise.sources.tables import read_tables
 
@@ -72,7 +72,7 @@ def retention_value_from_tiers(spark: SparkSession, data_dir: str, as_of=None) -
 def risk_scoring_report(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
     """Compute the risk features and tiers, write them (replacing an earlier run) and publish
     the table as the view ``customer_risk_features``."""
-    path = (output_dir or warehouse_dir(spark)) + "/customer_risk_features"
+    path = output_root(spark, data_dir, output_dir) + "/customer_risk_features"
     write_table(risk_features(spark, data_dir, as_of), path)
     return publish_view(spark, spark.read.parquet(path), "customer_risk_features")
 

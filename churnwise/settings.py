@@ -13,6 +13,7 @@ snapshot or another warehouse without code changes:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,16 @@ def warehouse_dir(spark: SparkSession) -> str:
     return root.rstrip("/") + "/churnwise"
 
 
+def data_tag(data_dir: str) -> str:
+    """A short name for a data folder, so that what is written for one never mixes with another."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_root(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+    """Where a job writes: the given folder, else one for each data folder in the warehouse."""
+    return output_dir or f"{warehouse_dir(spark)}/{data_tag(data_dir)}"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

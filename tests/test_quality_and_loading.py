@@ -4,13 +4,14 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.operators import loading, quality
 from churnwise.plans import loading as loading_jobs
 from churnwise.schemas import SCHEMAS
-from churnwise.sources.tables import conform
+from churnwise.sources.tables import conform, read_table
 
 
 def frame(spark, table, cols, rows):
@@ -183,3 +184,25 @@ def test_strict_refresh_stops_on_violations(spark, small_dir, scratch_dir):
     with pytest.raises(ValueError):
         loading_jobs.full_refresh_warehouse(spark, small_dir, output_dir=scratch_dir, require_valid=True)
     assert not os.path.exists(os.path.join(scratch_dir, "warehouse"))
+
+
+def test_signup_batch_never_takes_an_id_that_is_held(spark, small_dir, mid_dir, scratch_dir):
+    """Runs again after customers with the next ids arrived, and beside a run for another data folder."""
+    requests = read_table(spark, small_dir, "signup_requests")
+    customers = read_table(spark, small_dir, "customers")
+    folder = f"{scratch_dir}/extract"
+    requests.write.parquet(f"{folder}/signup_requests.parquet")
+    customers.write.parquet(f"{folder}/customers.parquet")
+    first = {r.customer_id: r.created_at for r in loading_jobs.merge_signup_requests(spark, folder).collect()}
+    assert {r.customer_id: r.created_at for r in loading_jobs.merge_signup_requests(spark, folder).collect()} == first
+    top = customers.agg(F.max("customer_id")).first()[0]
+    assert sorted(first) == list(range(top + 1, top + 1 + len(first)))
+    # Made-up customers who hold two of the ids by now.
+    late = customers.limit(2).withColumn("email", F.lit(None).cast("string")).withColumn(
+        "customer_id", F.lit(top + 3) + F.row_number().over(Window.orderBy("customer_id")))
+    late.write.mode("append").parquet(f"{folder}/customers.parquet")
+    again = {r.customer_id: r.created_at for r in loading_jobs.merge_signup_requests(spark, folder).collect()}
+    assert len(again) == len(first) and not {top + 4, top + 5} & set(again)
+    assert {k: v for k, v in again.items() if k in first} == {k: v for k, v in first.items() if k not in (top + 4, top + 5)}
+    other = loading_jobs.merge_signup_requests(spark, mid_dir).agg(F.min("customer_id")).first()[0]
+    assert other == read_table(spark, mid_dir, "customers").agg(F.max("customer_id")).first()[0] + 1
