@@ -80,7 +80,7 @@ def _with_duplicate_flag(df: DataFrame, key: str) -> DataFrame:
     return _flag_keys(df, repeated_keys(df, [key]), [key], "_dup")
 
 
-def _with_orphan_flag(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
+def with_orphan_flag(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
     missing = orphan_keys(df, fk, parent, pk).select(F.col("_k").alias(fk))
     return _flag_keys(df, missing, [fk], flag)
 
@@ -144,8 +144,8 @@ def screen_subscriptions(subscriptions: DataFrame, customers: DataFrame, service
     """Contract rules and both foreign keys; accepted rows get total_charges accrued as of as_of."""
     cols = SCHEMAS["subscriptions"].fieldNames()
     df = _with_duplicate_flag(subscriptions, "subscription_id")
-    df = _with_orphan_flag(df, "customer_id", customers, "customer_id", "_no_customer")
-    df = _with_orphan_flag(df, "service_id", services, "service_id", "_no_service")
+    df = with_orphan_flag(df, "customer_id", customers, "customer_id", "_no_customer")
+    df = with_orphan_flag(df, "service_id", services, "service_id", "_no_service")
     df = _screen(df, row_rules("subscriptions") + [
         ("unique:subscription_id", F.col("_dup")),
         ("references:customer_id", F.col("_no_customer")),
@@ -163,7 +163,7 @@ def screen_usage(usage: DataFrame, customers: DataFrame) -> Screened:
     """
     cols = SCHEMAS["usage_metrics"].fieldNames()
     df = _with_duplicate_flag(usage, "metric_id")
-    df = _with_orphan_flag(df, "customer_id", customers, "customer_id", "_no_customer")
+    df = with_orphan_flag(df, "customer_id", customers, "customer_id", "_no_customer")
     df = _screen(df, row_rules("usage_metrics") + [
         ("unique:metric_id", F.col("_dup")),
         ("references:customer_id", F.col("_no_customer")),
@@ -181,7 +181,7 @@ def screen_payments(payments: DataFrame, customers: DataFrame) -> Screened:
     is on payment_id, which spreads a customer with many payments over all tasks.
     """
     cols = SCHEMAS["payments"].fieldNames()
-    df = _with_orphan_flag(payments, "customer_id", customers, "customer_id", "_no_customer")
+    df = with_orphan_flag(payments, "customer_id", customers, "customer_id", "_no_customer")
     df = _screen(df, row_rules("payments") + [("references:customer_id", F.col("_no_customer"))])
     out = _split(df, cols)
     return Screened(_one_per_key(out.accepted, "payment_id"), _one_per_key(out.rejected, "payment_id"))

@@ -21,9 +21,12 @@ def new_version(path: str) -> str:
     return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_version(spark: SparkSession, version: str) -> None:
-    """Mark a version as complete. Readers ignore versions without the mark, such as half-written ones."""
-    spark.range(1).coalesce(1).write.parquet(f"{version}/published")
+def publish_version(spark: SparkSession, version: str, number: int = 0) -> None:
+    """Mark a version as complete. Readers ignore versions without the mark, such as half-written ones.
+
+    ``number`` is kept with the mark, for readers that need to know how far the version goes.
+    """
+    spark.range(number, number + 1).coalesce(1).write.parquet(f"{version}/published")
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:

@@ -7,8 +7,8 @@ half-way is replayed with the same batch id.
 
 Two kinds of sinks give exactly-once results:
 
-* Append sinks (ingested payments, quarantines) use the Parquet file sink, whose commit log
-  records which files each batch wrote.
+* Ingested payments and usage are live tables: every batch writes its own partition, and
+  compactions keep them readable (see ``churnwise.streaming.live``).
 * Tables updated per key use a streaming aggregation in update mode. Every batch writes the new
   values of the keys it changed into its own ``batch_id`` partition, replacing that partition
   on a replay, and readers take each key's row from its latest batch (``latest_per_key``).
@@ -21,14 +21,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators.loading import row_rules
+from churnwise.operators.loading import row_rules, with_orphan_flag
 from churnwise.operators.risk import features_from_metrics, recent_cutoff
 from churnwise.schemas import SCHEMAS
-from churnwise.settings import checkpoint_dir
-from churnwise.sources.sinks import path_exists, replace_partition
+from churnwise.sources.sinks import path_exists, replace_batch, replace_partition
 from churnwise.sources.tables import stream_source_path
-
-BATCH = "batch_id"
+from churnwise.streaming.live import BATCH, add_batch, compact, live_table_report, read_live, stored_rows
 
 
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,18 +45,6 @@ def run_to_end(*queries) -> None:
             raise q.exception()
 
 
-def _append(df: DataFrame, path: str, checkpoint: str):
-    return (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The committed rows of a file sink; empty when the feed has produced no batch yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def _keyed_updates(df: DataFrame, path: str, checkpoint: str):
     """Write each batch's changed keys into its own batch partition (replaced on replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -93,72 +79,72 @@ def compact_updates(spark: SparkSession, path: str, keys: list[str], target: str
     replace_partition(latest_per_key(spark, path, keys).withColumn(BATCH, F.lit(0).cast("long")), target, BATCH)
 
 
-def _with_customer_check(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Adds ``_known``: whether customer_id is present in the customers table (stream-static join).
+def _rejections(rules: list[tuple[str, Column]]) -> Column:
+    return F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda h: h.isNotNull())
+
+
+def _screened(feed: DataFrame, customers: DataFrame, rules: list[tuple[str, Column]], accept, out: str, table: str, checkpoint: str) -> None:
+    """Screen each micro-batch once: what ``accept`` makes of the good rows goes to the live table, the rest to the quarantine.
 
-    The distinct customer ids are computed once, when the stream starts, and checkpointed, so a
-    micro-batch joins against stored keys instead of re-aggregating the customers table.
+    Only the batch's distinct customers are looked up, so a customer with many rows is no burden.
     """
-    checkpoint_dir(customers.sparkSession)
-    known = (customers.where(F.col("customer_id").isNotNull())
-             .select(F.col("customer_id").alias("_cid")).distinct()
-             .withColumn("_known", F.lit(True)).checkpoint())
-    joined = feed.join(known, feed["customer_id"] == known["_cid"], "left").drop("_cid")
-    return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            known = with_orphan_flag(batch, "customer_id", customers, "customer_id", "_no_customer")
+            checked = known.withColumn("reject_rules", _rejections([*rules, ("references:customer_id", F.col("_no_customer"))]))
+            good = F.size("reject_rules") == 0
+            add_batch(accept(checked.where(good)).select(*SCHEMAS[table].fieldNames()), f"{out}/{table}", batch_id)
+            replace_batch(checked.where(~good).select(*SCHEMAS[table].fieldNames(), "reject_rules"), f"{out}/quarantine", BATCH, str(batch_id))
+        finally:
+            batch.unpersist()
 
+    run_to_end(feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{table}")
+               .trigger(availableNow=True).start())
 
-def _rejections(rules: list[tuple[str, Column]]) -> Column:
-    return F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda h: h.isNotNull())
+
+def first_usage(rows: DataFrame) -> DataFrame:
+    """One usage row per customer and date: that with the smallest metric_id."""
+    values = [c for c in SCHEMAS["usage_metrics"].fieldNames() if c not in ("customer_id", "record_date")]
+    return (rows.groupBy("customer_id", "record_date").agg(F.min(F.struct(*values)).alias("_first"))
+            .select("customer_id", "record_date", "_first.*"))
 
 
 def ingest_payments(spark: SparkSession, source: str, customers: DataFrame, out: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Accepted payments appended once per payment_id, rejected rows to a quarantine sink.
+    """Accepted payments stored once per payment_id in the live table ``payments``, rejected ones in a quarantine.
 
     Accepted: id, date and amount present; customer NULL or known; status NULL or in the list.
     Repeated deliveries are dropped by streaming de-duplication on payment_id, whose state
-    remembers every id seen, however far apart the copies arrive.
+    remembers every id seen, however far apart the copies arrive. Rows without an id are never copies.
     """
-    feed = _with_customer_check(read_feed(spark, "payments", source, files_per_batch), customers)
-    rules = [(n, p) for n, p in row_rules("payments")] + [
-        ("references:customer_id", F.col("customer_id").isNotNull() & ~F.col("_known"))]
-    checked = feed.withColumn("reject_rules", _rejections(rules)).drop("_known")
-    cols = SCHEMAS["payments"].fieldNames()
-    accepted = checked.where(F.size("reject_rules") == 0).select(*cols).dropDuplicates(["payment_id"])
-    rejected = checked.where(F.size("reject_rules") > 0)
-    run_to_end(
-        _append(accepted, f"{out}/payments", f"{checkpoint}/payments"),
-        _append(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine"),
-    )
-    return read_sink(spark, f"{out}/payments", SCHEMAS["payments"])
+    feed = read_feed(spark, "payments", source, files_per_batch)
+    unnamed = F.when(F.col("payment_id").isNull(), F.xxhash64(*SCHEMAS["payments"].fieldNames()))
+    once = feed.withColumn("_unnamed", unnamed).dropDuplicates(["payment_id", "_unnamed"]).drop("_unnamed")
+    _screened(once, customers, row_rules("payments"), lambda rows: rows, out, "payments", checkpoint)
+    return read_live(spark, f"{out}/payments", SCHEMAS["payments"])
 
 
 def ingest_usage(spark: SparkSession, source: str, customers: DataFrame, out: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """One usage row per (customer_id, record_date): the smallest metric_id, even when it arrives
-    after another row of that key. Rejected rows go to a quarantine sink."""
-    feed = _with_customer_check(read_feed(spark, "usage_metrics", source, files_per_batch), customers)
-    rules = [
-        ("not_null:metric_id", F.col("metric_id").isNull()),
-        ("not_null:customer_id", F.col("customer_id").isNull()),
-        ("not_null:record_date", F.col("record_date").isNull()),
-        ("references:customer_id", F.col("customer_id").isNotNull() & ~F.col("_known")),
-        ("range:satisfaction_score", F.coalesce(~F.col("satisfaction_score").between(1, 10), F.lit(False))),
-    ]
-    checked = feed.withColumn("reject_rules", _rejections(rules)).drop("_known")
-    cols = SCHEMAS["usage_metrics"].fieldNames()
-    values = [c for c in cols if c not in ("customer_id", "record_date")]
-    best = (checked.where(F.size("reject_rules") == 0)
-            .groupBy("customer_id", "record_date")
-            .agg(F.min(F.struct(*values)).alias("_best"))
-            .select("customer_id", "record_date", *[F.col(f"_best.{c}").alias(c) for c in values]))
-    rejected = checked.where(F.size("reject_rules") > 0)
-    run_to_end(
-        _keyed_updates(best, f"{out}/usage_updates", f"{checkpoint}/usage"),
-        _append(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine"),
-    )
-    return latest_per_key(spark, f"{out}/usage_updates", ["customer_id", "record_date"],
-                          best.schema).select(*cols)
+    after another row of that key. Rejected rows go to a quarantine.
+
+    Each batch keeps its own first rows, and readers take the first of those, so the stream needs no state.
+    """
+    _screened(read_feed(spark, "usage_metrics", source, files_per_batch), customers, row_rules("usage_metrics"), first_usage,
+              out, "usage_metrics", checkpoint)
+    return read_live(spark, f"{out}/usage_metrics", SCHEMAS["usage_metrics"], first_usage)
+
+
+def compact_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """Compact the live payments and usage tables under ``out``. Returns their visible rows, stored rows and totals."""
+    report = {}
+    for table, merge, column in (("usage_metrics", first_usage, "data_usage_gb"), ("payments", None, "amount")):
+        path = f"{out}/{table}"
+        compact(spark, path, SCHEMAS[table], merge)
+        report[table] = (read_live(spark, path, SCHEMAS[table], merge), stored_rows(spark, path), column)
+    return live_table_report(report)
 
 
 def payment_status_totals(spark: SparkSession, source: str, out: str, checkpoint: str,

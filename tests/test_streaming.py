@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import risk
 from churnwise.settings import DEFAULT_AS_OF
 from churnwise.sources.tables import read_table
-from churnwise.streaming import ingest, results
+from churnwise.schemas import SCHEMAS
+from churnwise.streaming import ingest, live, results
 from frames import assert_matches_sql
 
 CHUNKS = 6
@@ -82,3 +83,34 @@ def test_compaction_keeps_the_current_rows(spark, small_dir, scratch_dir):
     after = sorted(map(tuple, ingest.latest_per_key(spark, compacted, ["payment_status"]).collect()), key=repr)
     assert before == after
     assert spark.read.parquet(compacted).select("batch_id").distinct().count() == 1
+
+
+def test_compactions_between_files_change_nothing(spark, small_dir, scratch_dir, monkeypatch):
+    """Files arrive between compactions, one of which stops before it is published."""
+    customers = read_table(spark, small_dir, "customers")
+    out, ck, landing = (os.path.join(scratch_dir, name) for name in ("tables", "checkpoint", "landing"))
+
+    def arrive(chunks):
+        for table in ("payments", "usage_metrics"):
+            land(spark, small_dir, table, f"{landing}/{table}", chunks)
+        return (ingest.ingest_payments(spark, f"{landing}/payments", customers, out, ck, 1),
+                ingest.ingest_usage(spark, f"{landing}/usage_metrics", customers, out, ck, 1))
+
+    arrive([0, 1])
+    ingest.compact_ingested(spark, out)
+    before = [sorted(map(tuple, rows.collect()), key=repr) for rows in arrive([2, 3])]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(live, "publish_version", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.compact_ingested(spark, out)
+    seen = [live.read_live(spark, f"{out}/{table}", SCHEMAS[table], merge)
+            for table, merge in (("payments", None), ("usage_metrics", ingest.first_usage))]
+    assert [sorted(map(tuple, rows.collect()), key=repr) for rows in seen] == before
+    ingest.compact_ingested(spark, out)
+    payments, usage = arrive([4, 5])
+    assert_matches_sql(payments, small_dir, results.STREAM_PAYMENTS_INGEST_SQL)
+    assert_matches_sql(usage, small_dir, results.STREAM_USAGE_INGEST_SQL)
+    visible = {"payments": payments.count(), "usage_metrics": usage.count()}
+    report = {row.table_name: (row.visible_rows, row.stored_rows) for row in ingest.compact_ingested(spark, out).collect()}
+    # The base that was never published takes up space, too.
+    assert {table: seen for table, (seen, _) in report.items()} == visible
