@@ -55,6 +55,11 @@ def _record(page_id, url: str | None, html: str | None, digest: str, refers_to)
     return zlib.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + answer + payload + b"\r\n\r\n", 1, wbits=31)
 
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path in it: local folders, hdfs, gs and s3, the latter also as Spark names it (s3a)."""
+    return fs.FileSystem.from_uri("s3" + path[3:] if path.startswith(("s3a:", "s3n:")) else path)
+
+
 def _archive(target: fs.FileSystem, path: str, records: Iterator[bytes]) -> tuple[str, int]:
     """Write records into one ZIP file until it is full: its path, and how many it took."""
     places, at = [], 0
@@ -86,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = judged.select("id", "url", "html", "digest", F.when(F.col("kept") != F.col("id"), F.col("kept")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = fs.FileSystem.from_uri(folder)
+        target, root = _file_system(folder)
         target.create_dir(root, recursive=True)
         task = TaskContext.get()
         records = (_record(*row.values()) for batch in batches for start in range(0, batch.num_rows, 256)
@@ -113,7 +118,7 @@ def record_places(archives: DataFrame) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
-            source, name = fs.FileSystem.from_uri(path)
+            source, name = _file_system(path)
             runs: list[tuple[int, list[int]]] = []
             with source.open_input_file(name) as file, zipfile.ZipFile(file) as package:
                 begin = _data_start(file, package.getinfo(DATA))
@@ -161,7 +166,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (row for batch in batches for row in batch.to_pylist()):
-            source, name = fs.FileSystem.from_uri(run["path"])
+            source, name = _file_system(run["path"])
             with source.open_input_file(name) as file:
                 data, at, found = file.read_at(sum(run["lengths"]), run["start"]), 0, []
             for length in run["lengths"]:

@@ -59,6 +59,12 @@ class ContextTrees:
             high = min(low + WINDOW, len(data))
             part = symbols[low:high + ORDER].astype(np.int32)
             context = (part[:-3] * SYMBOLS + part[1:-2]) * SYMBOLS + part[2:-1]
+            # Nothing stands before the first bytes of a text but line ends, whatever the text before it holds.
+            for k in range(ORDER):
+                at = ends[filled] + k
+                at = at[(at >= low) & (at < np.minimum(high, ends[filled + 1]))] - low
+                own = [part[at + j] if j >= ORDER - k else np.full(len(at), self.symbol_of[10], np.int32) for j in range(ORDER)]
+                context[at] = (own[0] * SYMBOLS + own[1]) * SYMBOLS + own[2]
             bits = self.bits[self.row_of[context] * SYMBOLS + part[3:]]
             inside = filled[(ends[filled] < high) & (ends[filled + 1] > low)]
             total[inside] += np.add.reduceat(bits, np.maximum(ends[inside] - low, 0), axis=0)
@@ -148,9 +154,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
              .withColumn("place", F.row_number().over(by_hash))
              .where(F.col("place") <= sample_texts).select("id").distinct())
     # At most sample_texts ids for each language: small enough to broadcast.
-    chosen = labelled.join(F.broadcast(drawn.withColumnRenamed("id", "_id")), F.col(id_col) == F.col("_id"), "left_semi")
+    named = labelled.select(F.col(id_col).alias("id"), F.col(lang_col), F.lower(text_col))
     texts: dict[str, list[bytes]] = {}
-    for row in chosen.select(F.col(lang_col), F.lower(text_col)).toLocalIterator():
+    for row in named.join(F.broadcast(drawn), "id", "left_semi").drop("id").toLocalIterator():
         texts.setdefault(row[0], []).append(row[1].encode())
     texts = {name: sorted(found) for name, found in texts.items()}
     limits = usual_limits(texts) if with_limits else None

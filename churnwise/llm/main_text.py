@@ -78,6 +78,10 @@ class _Blocks(HTMLParser):
         self.elements: list[tuple[str, str, int]] = [("", "", 0)]
         self.pieces, self.linked = [], 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![`` and all up to the next ``>`` for a comment, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _end_block(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())

@@ -59,7 +59,10 @@ def nearest_in_block(k: int):
     """A search of one block for the ``k`` largest inner products."""
 
     def search(query_ids, query_rows, ids, rows):
-        queries, vectors = _Rounded(query_rows), _Rounded(rows)
+        query_rows, rows = query_rows.astype(np.float64), rows.astype(np.float64)
+        # Powers of two change no digit, and keep large components within the range of float32.
+        of_queries, of_vectors = (2.0 ** -int(np.frexp(np.abs(own).max())[1]) for own in (query_rows, rows))
+        queries, vectors = _Rounded(query_rows * of_queries), _Rounded(rows * of_vectors)
         heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
         for at in range(0, len(query_ids), QUERIES_IN_TILE):
             q = queries.part(at, at + QUERIES_IN_TILE)
@@ -80,7 +83,7 @@ def nearest_in_block(k: int):
                             heapq.heapreplace(heap, entry)
         found = [(query, -other, score) for query, heap in zip(query_ids.tolist(), heaps) for score, other in heap]
         columns = list(zip(*found)) or [(), (), ()]
-        return np.array(columns[0], np.int64), np.array(columns[1], np.int64), np.array(columns[2], np.float64)
+        return np.array(columns[0], np.int64), np.array(columns[1], np.int64), np.array(columns[2], np.float64) / of_queries / of_vectors
 
     return search
 

@@ -155,18 +155,27 @@ def _described(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(rows, "features binary")
 
 
-def train(positive: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          prior: float | None = None, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
-    """Learn from trusted good documents and a mixture, at most ``sample_texts`` of each, drawn by a hash of their id."""
+def _sampled(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, sample_texts: int) -> np.ndarray:
+    """Features of at most ``sample_texts`` of the documents in ``ids`` (one column, _id), drawn by a hash of their id.
+
+    Only ids are ranked, and only those that a first draw lets through. The texts are then read where they are.
+    """
+    draw, total = F.xxhash64("_id"), ids.count()
+    # Twice as many as needed, so that too few are practically never left.
+    share = min(1.0, (2 * sample_texts + 100) / max(total, 1))
+    drawn = (ids.where(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30))).orderBy(draw, "_id").limit(sample_texts).distinct())
+    named = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    # Rows that repeat an id could be many.
+    chosen = _described(named.join(F.broadcast(drawn), "_id", "left_semi"), "_text").limit(sample_texts)
+    return np.frombuffer(b"".join(sorted(row[0] for row in chosen.toLocalIterator())), np.float16).reshape(-1, WIDTH)
 
-    def sample(docs: DataFrame) -> np.ndarray:
-        # The ids are drawn first, so only the texts of the sample are moved.
-        drawn = docs.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(sample_texts).distinct()
-        chosen = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"), "left_semi")
-        found = sorted(row[0] for row in _described(chosen, text_col).toLocalIterator())
-        return np.frombuffer(b"".join(found), np.float16).reshape(-1, WIDTH)
 
-    p, u = sample(positive), sample(mixed)
+def train(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          prior: float | None = None, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
+    """Learn from documents, a mixture, of which those whose id is in ``trusted`` (one column) are known to be good."""
+    ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"))
+    good = ids.join(trusted.toDF("_id"), "_id", "left_semi")
+    p, u = (_sampled(docs, own, id_col, text_col, sample_texts) for own in (good, ids))
     if len(p) < 2 or len(u) < 2:
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 0.0, 0.5)
     return fit(p, u, prior)
@@ -188,8 +197,7 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", n
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the documents labelled as good, and from all documents as the mixture."""
-    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").alias("_good"))
-    return train(docs.join(good, F.col("doc_id") == F.col("_good"), "left_semi"), docs)
+    return train(docs, labels.where(F.col("quality") == 1).select("doc_id"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

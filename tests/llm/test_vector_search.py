@@ -47,3 +47,15 @@ def test_best_scores(spark, monkeypatch):
     zero = [(405, [0.0] * 6, "x")]
     assert ranked(impacts.best_scores(df, F.col("id") % 7 == 0, 5)) == brute(rows + zero, 5, 7, lambda x: np.floor(1024 * x))
     assert impacts.best_scores(df.limit(0), F.col("id") % 7 == 0).count() == 0
+
+
+def test_very_large_components(spark):
+    """Far beyond what float32 products can hold."""
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(60, 8)) * 1e20
+    table = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("id") < 5, 3).collect()
+    scores = rows @ rows.T
+    for query in range(5):
+        best = sorted((-scores[query, k], k) for k in range(60) if k != query)[:3]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [k for _, k in best]
