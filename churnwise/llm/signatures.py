@@ -9,7 +9,8 @@ split into 12 chunks, and by the pigeonhole principle one of the chunks differs
 (12 chunks with two errors each would make 24). So each chunk is listed once for every place that
 may be wrong, with that place left out, and near-copies meet in one of these lists.
 
-Pairs that meet are confirmed on the full sets. A pair that is just similar enough (85 in a hundred)
+Pairs that meet are confirmed on the full sets, unless the sets' profiles rule them out before: these count the
+shingles in each part of the hash range, and so bound what two sets can share. A pair that is just similar enough (85 in a hundred)
 differs in more than 23 places with a chance of 1 in 110,000, and closer pairs practically never.
 
 Defined results: texts without words have no shingles and stay alone. A shorter text is one shingle.
@@ -26,13 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.similar import SetComparison, links_within, shared_lists, shingle_sets, with_components
+from churnwise.llm.similar import SetComparison, links_within, profile, shared_lists, shingle_sets, with_components
 from churnwise.llm.tables import pinned, read, table_of
 from churnwise.llm.texts import flat, mixed, slices
 
 PLACES, CHUNKS = 64, 12
 # Members of a list that are compared with each other in one go, postings in one task, and pairs looked at at once.
 BLOCK, TASK_ROWS, PAIRS = 2_000, 50_000, 200_000
+# Profiles of up to so many bytes go along with a set into every list that it is in. Longer ones are compared once pairs are known.
+SHORT_PROFILE = 1_024
 MOST_ERRORS = 2 * CHUNKS - 1
 _FACTORS = np.random.default_rng(20240611).integers(0, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -62,7 +65,7 @@ def chunk_marks(found: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: id, set size, a 128-bit fingerprint of the set, its signature and its marks."""
+    """Per document: id, set size, a 128-bit fingerprint of the set, its signature, profile and marks."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -75,22 +78,41 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(marked * PLACES)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two), pa.array([own.tobytes() for own in found], pa.binary()),
-                 pa.ListArray.from_arrays(ends, pa.array(chunk_marks(found[marked]).ravel().view(np.int64)))],
-                ["id", "size", "one", "two", "signature", "marks"])
+                 pa.array([profile(own) for own in sets], pa.binary()), pa.ListArray.from_arrays(ends, pa.array(chunk_marks(found[marked]).ravel().view(np.int64)))],
+                ["id", "size", "one", "two", "signature", "profile", "marks"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, signature binary, marks array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, signature binary, profile binary, marks array<long>")
+
+
+def most_shared_each(profiles: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The most shingles that the two sets of each pair can share, from pairs of positions in ``profiles``."""
+    lengths = np.array([len(own) for own in profiles])
+    parts, most = np.minimum(lengths[a], lengths[b]), np.empty(len(a), np.int64)
+    for width in np.unique(parts):
+        pairs = np.flatnonzero(parts == width)
+        members, places = np.unique(np.stack([a[pairs], b[pairs]]), return_inverse=True)
+        table = np.stack([np.frombuffer(profiles[k], np.uint8).reshape(-1, width).sum(0, dtype=np.uint16) for k in members])
+        one, other = places.reshape(2, -1)
+        for low in range(0, len(pairs), step := max(1, (1 << 23) // int(width))):
+            own = slice(low, low + step)
+            most[pairs[own]] = np.minimum(table[one[own]], table[other[own]]).sum(1, dtype=np.int64)
+    return most
 
 
 def near_pairs(rows: pa.Table, percent: int) -> pa.Table:
-    """Pairs (a, b) with near signatures from postings (cell, block, id, size, component, signature).
+    """Pairs (a, b) that may be similar, from postings (cell, block, id, size, component, signature, profile).
+
+    Their signatures are near, and their profiles, where both have one, do not rule them out.
 
     Pairs lie in the same cell, in different components, and in different blocks if the cell has two.
     """
-    rows = rows.take(pc.sort_indices(rows["cell"])).combine_chunks()
+    rows = rows.take(pc.sort_indices(rows, [("cell", "ascending"), ("id", "ascending")])).combine_chunks()
     cell, block, size = (rows[name].to_numpy() for name in ("cell", "block", "size"))
     component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
     signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+    profiles = rows["profile"].to_pylist()
+    profiled = np.array([own is not None for own in profiles])
     ends = np.searchsorted(cell, cell, "right")
     first_block, last_block = np.minimum.reduceat(block, starts := np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))), np.maximum.reduceat(block, starts)
     two = np.repeat(first_block != last_block, np.diff(np.append(starts, len(cell))))
@@ -104,9 +126,17 @@ def near_pairs(rows: pa.Table, percent: int) -> pa.Table:
         open_ = (component[a] != component[b]) & (100 * few >= percent * many) & (~two[a] | (block[a] != block[b]))
         a, b = a[open_], b[open_]
         near = (signed[a] != signed[b]).sum(1) <= MOST_ERRORS
-        found.append(np.stack([a[near], b[near]]))
+        a, b = a[near], b[near]
+        known = np.flatnonzero(profiled[a] & profiled[b])
+        most, alike = most_shared_each(profiles, a[known], b[known]), np.ones(len(a), bool)
+        alike[known] = 100 * most >= percent * (size[a[known]] + size[b[known]] - most)
+        found.append(np.stack([a[alike], b[alike]]))
         low = high
     a, b = np.concatenate(found, axis=1)
+    # Sets that share many lists are named once.
+    names = rows["id"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    once = np.unique(names[a] * len(names) + names[b], return_index=True)[1]
+    a, b = a[once], b[once]
     return pa.table([rows["id"].take(pa.array(a)), rows["id"].take(pa.array(b))], ["a", "b"])
 
 
@@ -117,20 +147,22 @@ class SignatureComparison(SetComparison):
     few_pairs = 1 << 62
 
     def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
-        self.docs, self.signatures, self.words, self.percent = docs, classes.select("id", "signature"), words, percent
+        super().__init__(docs, classes, words, percent)
+        short = F.when(F.length("profile") <= SHORT_PROFILE, F.col("profile")).alias("profile")
+        self.signatures, self.carried = classes.select("id", "signature"), classes.select("id", "signature", short)
 
     def possible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose signatures differ in few enough places."""
+        """The pairs (a, b) whose signatures differ in few enough places, and whose profiles do not rule them out."""
 
         def near(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
             one, other = (np.frombuffer(b"".join(own.to_pylist()), np.uint16).reshape(-1, PLACES) for own in (of_a, of_b))
             return pa.array((one != other).sum(1) <= MOST_ERRORS)
 
         a, b = (self.signatures.select(F.col("id").alias(own), F.col("signature").alias(f"of_{own}")) for own in "ab")
-        return pairs.join(a, "a").join(b, "b").where(F.arrow_udf(near, "boolean")("of_a", "of_b")).select("a", "b")
+        return super().possible(pairs.join(a, "a").join(b, "b").where(F.arrow_udf(near, "boolean")("of_a", "of_b")).select("a", "b"))
 
     def left_over(self, lists: DataFrame) -> DataFrame:
-        """The pairs (a, b) of lists (mark, id, size, component) whose components differ and whose signatures are near.
+        """The pairs (a, b) of lists (mark, id, size, component) whose components differ and that may be similar.
 
         Long lists are dealt out in blocks: each pair of blocks is a cell, and many cells make a task.
         """
@@ -142,7 +174,7 @@ class SignatureComparison(SetComparison):
             F.xxhash64("mark", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "id", "size", "component"))
         tasks = 1 + dealt.count() // TASK_ROWS
         kind = dealt.schema["id"].dataType.simpleString()
-        return (dealt.join(self.signatures, "id").groupBy(F.pmod("cell", F.lit(tasks)))
+        return (dealt.join(self.carried, "id").groupBy(F.pmod("cell", F.lit(tasks)))
                 .applyInArrow(lambda rows: near_pairs(rows, percent), f"a {kind}, b {kind}"))
 
 
@@ -159,7 +191,7 @@ def signature_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sketches = table_of(spark, _sketches(named, words, percent), "sketches")
     # Equal sets become one, named by its smallest id. The hot ones shrink before the shuffle.
     classes = table_of(spark, sketches.where((F.col("size") > 0) & F.col("id").isNotNull()).groupBy("one", "two", "size").agg(
-        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.min_by("marks", "id").alias("marks"),
+        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.min_by("profile", "id").alias("profile"), F.min_by("marks", "id").alias("marks"),
         F.count(F.lit(1)).alias("copies")), "classes")
     postings = classes.select(F.explode("marks").alias("mark"), F.col("size").alias("reach"), "id", "size")
     links = links_within(shared_lists(spark, postings), SignatureComparison(named, classes, words, percent))
