@@ -87,7 +87,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def most_shared_each(profiles: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The most shingles that the two sets of each pair can share, from pairs of positions in ``profiles``."""
-    lengths = np.array([len(own) for own in profiles])
+    lengths = np.array([len(own or b"") for own in profiles])
     parts, most = np.minimum(lengths[a], lengths[b]), np.empty(len(a), np.int64)
     for width in np.unique(parts):
         pairs = np.flatnonzero(parts == width)
