@@ -143,6 +143,45 @@ def monthly_recurring_revenue(subscriptions: DataFrame, as_of: dt.date) -> DataF
     )
 
 
+def revenue_movements(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
+    """What changed recurring revenue each month: new, returning and lost customers, and those who pay more or less.
+
+    Contracts become signed changes, summed per customer and month first, so replacing a contract within a month moves
+    nothing and a customer with many contracts is one short list of months. A contract without a customer counts as a
+    customer of its own.
+    """
+    last_month = dt.date(as_of.year, as_of.month, 1)
+    s = subscriptions.where(F.col("start_date").isNotNull()).select(
+        "customer_id", F.when(F.col("customer_id").isNull(), F.col("subscription_id")).alias("contract"),
+        month_start(F.col("start_date")).alias("m0"), month_start(F.col("churn_date")).alias("m1"), "monthly_charges")
+    calendar = _month_calendar(s.agg(F.min("m0").alias("first")), last_month)
+    ends = F.struct(F.col("m1").alias("month"), (-F.col("monthly_charges")).alias("change"))
+    starts = F.struct(F.col("m0").alias("month"), F.col("monthly_charges").alias("change"))
+    events = s.where(F.col("m1").isNull() | (F.col("m1") > F.col("m0"))).select(
+        "customer_id", "contract", F.inline(F.array(starts, ends))).where(F.col("month") <= lit_date(last_month))
+    changes = events.groupBy("customer_id", "contract", "month").agg(F.sum("change").alias("change")).where("change <> 0")
+    history = Window.partitionBy("customer_id", "contract").orderBy("month")
+    moved = changes.select("month", "change", F.sum("change").over(history).alias("amount"), F.row_number().over(history).alias("turn"))
+    rise, from_zero = F.col("change") > 0, F.col("amount") == F.col("change")
+    kinds = {
+        "new_mrr": rise & from_zero & (F.col("turn") == 1),
+        "returning_mrr": rise & from_zero & (F.col("turn") > 1),
+        "expansion_mrr": rise & ~from_zero,
+        "contraction_mrr": ~rise & (F.col("amount") != 0),
+        "lost_mrr": ~rise & (F.col("amount") == 0),
+    }
+    per_month = moved.groupBy("month").agg(
+        F.sum("change").alias("change"), *[F.sum(F.when(kind, F.abs("change"))).alias(name) for name, kind in kinds.items()])
+    # At most one row per calendar month, as in _running.
+    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.coalesce("change", F.lit(0))
+    closing = F.sum(change).over(w)
+    money = T.DecimalType(20, 2)
+    return calendar.join(F.broadcast(per_month), "month", "left").select(
+        "month", (closing - change).cast(money).alias("opening_mrr"),
+        *[F.coalesce(name, F.lit(0)).cast(money).alias(name) for name in kinds], closing.cast(money).alias("closing_mrr"))
+
+
 def monthly_churn_rate(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
     """Share of subscriptions open at each month's first day that churned during the month.
 
@@ -309,3 +348,24 @@ r AS (SELECT k.cohort_month, k.k, COUNT(*) AS cohort_size,
 SELECT cohort_month, CAST(k AS INTEGER) AS months_since_signup, CAST(cohort_size AS BIGINT) AS cohort_size,
        CAST(retained AS BIGINT) AS retained_customers, {sql_pct('retained', 'cohort_size')} AS retention_pct
 FROM r"""
+
+REVENUE_MOVEMENTS_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(
+             CAST((SELECT MIN(date_trunc('month', start_date)) FROM subscriptions) AS TIMESTAMP),
+             TIMESTAMP '2026-10-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+a AS (SELECT customer_id, CASE WHEN customer_id IS NULL THEN subscription_id END AS contract, month,
+             COALESCE(SUM(monthly_charges) FILTER (date_trunc('month', start_date) <= month
+               AND (churn_date IS NULL OR date_trunc('month', churn_date) > month)), 0) AS amount
+      FROM m CROSS JOIN subscriptions GROUP BY ALL),
+d AS (SELECT month, amount, COALESCE(LAG(amount) OVER w, 0) AS past,
+             COALESCE(MAX(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS most
+      FROM a WINDOW w AS (PARTITION BY customer_id, contract ORDER BY month)),
+t AS (SELECT month, SUM(past) AS opening_mrr,
+             SUM(amount - past) FILTER (amount > past AND most = 0) AS new_mrr,
+             SUM(amount - past) FILTER (amount > past AND past = 0 AND most > 0) AS returning_mrr,
+             SUM(amount - past) FILTER (amount > past AND past > 0) AS expansion_mrr,
+             SUM(past - amount) FILTER (amount < past AND amount > 0) AS contraction_mrr,
+             SUM(past - amount) FILTER (amount < past AND amount = 0) AS lost_mrr,
+             SUM(amount) AS closing_mrr
+      FROM d GROUP BY month)
+SELECT month, CAST(COALESCE(COLUMNS(* EXCLUDE (month)), 0) AS DECIMAL(20,2)) FROM t"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions.joins import join_checked
 from churnwise.functions.numeric import mean_double
+from churnwise.operators.calendar import BILLING_SCHEDULE_ANCHORED_SQL, billing_schedule
 
 MONEY_TOTAL = T.DecimalType(20, 2)
 
@@ -51,6 +52,30 @@ def lifetime_revenue(subscriptions: DataFrame, payments: DataFrame, links: DataF
         F.coalesce("revenue", F.lit(0)).cast(MONEY_TOTAL).alias("collected_revenue"), "total_charges")
 
 
+def contracts_of_unassigned(subscriptions: DataFrame, payments: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:
+    """For each payment without a known contract: how many contracts it may belong to, and which one if only one.
+
+    A contract fits when it bills that customer that amount on that day. Contracts are expanded into their billing dates,
+    so payments meet them on customer, amount and day: no customer's payments gather in one task.
+    """
+    assigned = links.join(subscriptions.select("subscription_id"), "subscription_id", "left_semi").select("payment_id")
+    once = payments.select("payment_id", "customer_id", "amount", "payment_date").dropDuplicates(["payment_id"])
+    unassigned = once.join(assigned, "payment_id", "left_anti")
+    billed = billing_schedule(subscriptions.where(F.col("customer_id").isNotNull()), as_of, "anchored").select(
+        "subscription_id", "customer_id", "amount", F.col("billing_date").alias("payment_date"))
+    fitting = billed.groupBy("customer_id", "amount", "payment_date").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("subscription_id").alias("subscription_id"))
+    return unassigned.join(fitting, ["customer_id", "amount", "payment_date"], "left").select(
+        "payment_id", F.when(F.col("candidates") == 1, F.col("subscription_id")).alias("subscription_id"),
+        F.coalesce("candidates", F.lit(0)).alias("candidates"))
+
+
+def with_found_contracts(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The links of payments to contracts, completed by those ``found``. One row per payment, others stay as they are."""
+    new = found.where(F.col("subscription_id").isNotNull()).select("payment_id", F.col("subscription_id").alias("found"))
+    return links.join(new, "payment_id", "full").select("payment_id", F.coalesce("found", "subscription_id").alias("subscription_id"))
+
+
 def arrears(subscriptions: DataFrame, payments: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:
     """Contracts with payments that failed after their last successful one, and the money owed."""
     position = F.struct("payment_date", "payment_id")
@@ -117,3 +142,12 @@ k AS (SELECT service_id, COUNT(*) AS n, COUNT(churn_date) AS churned FROM subscr
 SELECT v.service_id, v.service_name, COALESCE(k.n, 0) AS subscriptions, COALESCE(churned, 0) AS churned_subscriptions,
        COALESCE(q.n, 0) AS usage_rows, a AS avg_satisfaction, b AS avg_support_tickets, c AS avg_data_usage
 FROM services v LEFT JOIN k USING (service_id) LEFT JOIN q USING (service_id)"""
+
+UNASSIGNED_PAYMENTS_SQL = f"""
+WITH b AS ({BILLING_SCHEDULE_ANCHORED_SQL}),
+u AS (SELECT DISTINCT payment_id, customer_id, amount, payment_date FROM payments
+      WHERE payment_id NOT IN (SELECT payment_id FROM payment_contracts JOIN subscriptions USING (subscription_id)))
+SELECT payment_id, CASE WHEN COUNT(b.subscription_id) = 1 THEN MIN(b.subscription_id) END AS subscription_id,
+       COUNT(b.subscription_id) AS candidates
+FROM u LEFT JOIN b ON b.customer_id = u.customer_id AND b.amount = u.amount AND b.billing_date = u.payment_date
+GROUP BY payment_id"""

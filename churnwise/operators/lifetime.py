@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.dates import lit_date
+from churnwise.functions.dates import lit_date, whole_months
 from churnwise.functions.numeric import mean_decimal, mean_double, pct, round_ratio
 from churnwise.operators.oracle import sql_pct, sql_round_ratio, sql_whole_months
 
@@ -89,6 +89,47 @@ def collected_revenue(customers: DataFrame, subscriptions: DataFrame, payments:
     return out.withColumn("uncollected", (F.col("accrued_revenue") - F.col("collected_revenue")).cast("decimal(21,2)"))
 
 
+def _months_ahead(contracts: DataFrame, months: int) -> DataFrame:
+    """For each ``age`` in months: how many of the next ``months`` a contract of that age will probably still run.
+
+    ``contracts`` holds an ``age`` and whether the contract has ``gone`` at it. Live contracts count as running up to their
+    age, and say nothing about later months.
+    """
+    ages = contracts.groupBy("age").agg(F.count(F.lit(1)).alias("reached"), F.count_if("gone").alias("left"))
+    every = contracts.agg(F.max("age").alias("oldest")).select(F.explode(F.sequence(F.lit(0), F.col("oldest") + months - 1)).alias("age"))
+    # One row per month of age: the broadcast and the ordered windows stay small.
+    older = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = Window.orderBy("age").rowsBetween(Window.currentRow, months - 1)
+    leaving = every.join(F.broadcast(ages), "age", "left").select(
+        "age", F.coalesce(F.try_divide("left", F.sum("reached").over(older)), F.lit(0.0)).alias("leaving"))
+    # Nobody is known to leave after the oldest age. Only the months added behind it have shorter windows.
+    risks = leaving.select("age", F.collect_list("leaving").over(ahead).alias("risks"))
+
+    def one_more(so_far, risk):
+        chance = so_far["chance"] * (1 - risk)
+        return F.struct(chance.alias("chance"), (so_far["months"] + chance).alias("months"))
+
+    start = F.struct(F.lit(1.0).alias("chance"), F.lit(0.0).alias("months"))
+    return risks.where(F.size("risks") == months).select("age", F.aggregate("risks", start, one_more, lambda end: end["months"]).alias("months"))
+
+
+def remaining_value(subscriptions: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+    """What each customer's live contracts will probably bring in over the next ``months``.
+
+    Judges by how many contracts of each age left at that age. A contract that is still live has not shown how long it
+    will last, so it counts only for the ages it has reached.
+    """
+    today = lit_date(as_of)
+    gone = F.coalesce(F.col("churn_date") <= today, F.lit(False))
+    known = subscriptions.where((F.col("start_date") <= today) & (F.col("churn_date").isNull() | (F.col("churn_date") >= F.col("start_date"))))
+    contracts = known.select("customer_id", "monthly_charges", gone.alias("gone"),
+                             whole_months(F.col("start_date"), F.when(gone, F.col("churn_date")).otherwise(today)).alias("age"))
+    live = contracts.where(~F.col("gone") & F.col("customer_id").isNotNull())
+    return live.join(F.broadcast(_months_ahead(contracts, months)), "age").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("live_subscriptions"),
+        F.sum(F.col("monthly_charges").cast("double") * F.col("months")).alias("expected_value"))
+
+
 def churn_analysis(ltv: DataFrame, by: str = "customer_segment") -> DataFrame:
     """Per value of ``by``: customers, churned, churn rate, mean lifetime value and mean tenure.
 
@@ -171,3 +212,15 @@ SELECT c.customer_id, CAST(accrued AS DECIMAL(20,2)) AS accrued_revenue,
        CAST(COALESCE(received, 0) AS DECIMAL(20,2)) AS collected_revenue,
        CAST(accrued - COALESCE(received, 0) AS DECIMAL(21,2)) AS uncollected
 FROM customers c LEFT JOIN a USING (customer_id) LEFT JOIN r USING (customer_id)"""
+
+REMAINING_VALUE_SQL = f"""
+WITH s AS (SELECT *, COALESCE(churn_date <= DATE '2026-10-01', FALSE) AS gone, LEAST(churn_date, DATE '2026-10-01') AS until
+           FROM subscriptions WHERE start_date <= DATE '2026-10-01' AND (churn_date IS NULL OR churn_date >= start_date)),
+c AS (SELECT customer_id, monthly_charges, gone, {sql_whole_months('start_date', 'until')} AS age FROM s),
+n AS (SELECT age, COUNT(*) AS reached, COUNT(*) FILTER (gone) AS gone FROM c GROUP BY age),
+h AS (SELECT n.age, MAX(n.gone) / SUM(o.reached) AS leaving FROM n JOIN n o ON o.age >= n.age GROUP BY n.age),
+p AS (SELECT n.age, j, PRODUCT(1 - COALESCE(leaving, 0)) AS chance
+      FROM n CROSS JOIN range(1, 13) a(j) CROSS JOIN range(0, 12) b(i) LEFT JOIN h ON h.age = n.age + i WHERE i < j GROUP BY n.age, j),
+v AS (SELECT age, SUM(chance) AS months FROM p GROUP BY age)
+SELECT customer_id, COUNT(*) AS live_subscriptions, SUM(CAST(monthly_charges AS DOUBLE) * months) AS expected_value
+FROM c JOIN v USING (age) WHERE NOT gone AND customer_id IS NOT NULL GROUP BY customer_id"""

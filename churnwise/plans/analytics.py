@@ -74,3 +74,9 @@ def customer_collected_revenue(spark: SparkSession, data_dir: str, as_of=None) -
     """How much of each customer's accrued revenue has been received?"""
     t = read_tables(spark, data_dir, "customers", "subscriptions", "payments")
     return lifetime.collected_revenue(t["customers"], t["subscriptions"], t["payments"], as_of_date(spark, as_of))
+
+
+def expected_remaining_value(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What will each customer's live contracts still bring in over the next twelve months?"""
+    subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]
+    return lifetime.remaining_value(subs, as_of_date(spark, as_of))

@@ -45,6 +45,12 @@ def monthly_recurring_revenue(spark: SparkSession, data_dir: str, as_of=None) ->
     return calendar.monthly_recurring_revenue(subs, as_of_date(spark, as_of))
 
 
+def monthly_revenue_movements(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Why did recurring revenue change each month?"""
+    subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]
+    return calendar.revenue_movements(subs, as_of_date(spark, as_of))
+
+
 def monthly_churn_rate(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Share of contracts open at each month's start that churned during the month."""
     subs = read_tables(spark, data_dir, "subscriptions")["subscriptions"]

@@ -31,6 +31,8 @@ BATCH_PAIRS = {
     "missing_usage_months": (calendar_jobs.missing_usage_months, calendar.MISSING_USAGE_MONTHS_SQL),
     "payment_reconciliation": (calendar_jobs.payment_reconciliation, calendar.PAYMENT_RECONCILIATION_SQL),
     "monthly_recurring_revenue": (calendar_jobs.monthly_recurring_revenue, calendar.MONTHLY_RECURRING_REVENUE_SQL),
+    "monthly_revenue_movements": (calendar_jobs.monthly_revenue_movements, calendar.REVENUE_MOVEMENTS_SQL),
+    "expected_remaining_value": (analytics.expected_remaining_value, lifetime.REMAINING_VALUE_SQL),
     "monthly_churn_rate": (calendar_jobs.monthly_churn_rate, calendar.MONTHLY_CHURN_RATE_SQL),
     "signup_cohort_retention": (calendar_jobs.signup_cohort_retention, calendar.SIGNUP_COHORT_RETENTION_SQL),
     "payment_status_summary": (report_jobs.payment_status_summary, reports.PAYMENT_STATUS_SUMMARY_SQL),
@@ -62,6 +64,7 @@ BATCH_PAIRS = {
     "full_refresh_warehouse": (loading_jobs.full_refresh_warehouse, loading.FULL_REFRESH_WAREHOUSE_SQL),
     "charges_against_list_price": (contract_jobs.charges_against_list_price, contracts.PRICE_GAPS_SQL),
     "subscription_lifetime_revenue": (contract_jobs.subscription_lifetime_revenue, contracts.LIFETIME_REVENUE_SQL),
+    "link_unassigned_payments": (contract_jobs.link_unassigned_payments, contracts.UNASSIGNED_PAYMENTS_SQL),
     "payment_arrears": (contract_jobs.payment_arrears, contracts.ARREARS_SQL),
     "service_quality_report": (contract_jobs.service_quality_report, contracts.SERVICE_QUALITY_SQL),
     "synthetic_payments": (builder_jobs.synthetic_payments, builders.SYNTHETIC_PAYMENTS_SQL),
