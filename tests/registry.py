@@ -1,8 +1,8 @@
 """Jobs paired with the reference SQL that states their result, for the comparison tests."""
 
-from churnwise.operators import accrual, builders, calendar, contracts, modelling, lifetime, loading, quality, reports, risk
+from churnwise.operators import accrual, builders, calendar, contracts, modelling, lifetime, loading, quality, reports, risk, signups
 from churnwise.plans import analytics, builders as builder_jobs, loading as loading_jobs, quality as quality_jobs, reports as report_jobs
-from churnwise.plans import calendar as calendar_jobs, contracts as contract_jobs, modelling as model_jobs, risk as risk_jobs, streaming as stream_jobs
+from churnwise.plans import calendar as calendar_jobs, contracts as contract_jobs, customers as customer_jobs, modelling as model_jobs, risk as risk_jobs, streaming as stream_jobs
 from churnwise.streaming import results
 
 BATCH_PAIRS = {
@@ -65,6 +65,7 @@ BATCH_PAIRS = {
     "charges_against_list_price": (contract_jobs.charges_against_list_price, contracts.PRICE_GAPS_SQL),
     "subscription_lifetime_revenue": (contract_jobs.subscription_lifetime_revenue, contracts.LIFETIME_REVENUE_SQL),
     "link_unassigned_payments": (contract_jobs.link_unassigned_payments, contracts.UNASSIGNED_PAYMENTS_SQL),
+    "signup_email_conflicts": (customer_jobs.signup_email_conflicts, signups.EMAIL_CONFLICTS_SQL),
     "payment_arrears": (contract_jobs.payment_arrears, contracts.ARREARS_SQL),
     "service_quality_report": (contract_jobs.service_quality_report, contracts.SERVICE_QUALITY_SQL),
     "synthetic_payments": (builder_jobs.synthetic_payments, builders.SYNTHETIC_PAYMENTS_SQL),
