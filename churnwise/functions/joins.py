@@ -5,6 +5,9 @@ tiny, but nothing bounds them. They are materialised once with a reliable checkp
 big table is scanned once for them and the join does not recompute them), counted, and
 broadcast only when the count is at most ``max_rows``. Beyond that the join is an ordinary
 shuffle join, with adaptive skew handling splitting any hot key.
+
+Sides that grow with the tables are marked by ``shuffled``. Without it, Spark judges them by the size of their compressed
+files, before rows are expanded, and may gather far more than that on the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +21,11 @@ from churnwise.settings import checkpoint_dir
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """The same rows, which a join shuffles and sorts but never broadcasts."""
+    return df.hint("merge")
+
+
 def join_checked(df: DataFrame, other: DataFrame, on, how: str = "inner",
                  max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """``df.join(other, on, how)``, broadcasting ``other`` only when its row count allows it.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.joins import join_checked
+from churnwise.functions.joins import join_checked, shuffled
 from churnwise.functions.numeric import mean_double
 from churnwise.operators.calendar import BILLING_SCHEDULE_ANCHORED_SQL, billing_schedule
 
@@ -58,14 +58,14 @@ def contracts_of_unassigned(subscriptions: DataFrame, payments: DataFrame, links
     A contract fits when it bills that customer that amount on that day. Contracts are expanded into their billing dates,
     so payments meet them on customer, amount and day: no customer's payments gather in one task.
     """
-    assigned = links.join(subscriptions.select("subscription_id"), "subscription_id", "left_semi").select("payment_id")
+    assigned = links.join(shuffled(subscriptions.select("subscription_id")), "subscription_id", "left_semi").select("payment_id")
     once = payments.select("payment_id", "customer_id", "amount", "payment_date").dropDuplicates(["payment_id"])
-    unassigned = once.join(assigned, "payment_id", "left_anti")
+    unassigned = once.join(shuffled(assigned), "payment_id", "left_anti")
     billed = billing_schedule(subscriptions.where(F.col("customer_id").isNotNull()), as_of, "anchored").select(
         "subscription_id", "customer_id", "amount", F.col("billing_date").alias("payment_date"))
     fitting = billed.groupBy("customer_id", "amount", "payment_date").agg(
         F.count(F.lit(1)).alias("candidates"), F.min("subscription_id").alias("subscription_id"))
-    return unassigned.join(fitting, ["customer_id", "amount", "payment_date"], "left").select(
+    return unassigned.join(shuffled(fitting), ["customer_id", "amount", "payment_date"], "left").select(
         "payment_id", F.when(F.col("candidates") == 1, F.col("subscription_id")).alias("subscription_id"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"))
 
@@ -73,7 +73,7 @@ def contracts_of_unassigned(subscriptions: DataFrame, payments: DataFrame, links
 def with_found_contracts(links: DataFrame, found: DataFrame) -> DataFrame:
     """The links of payments to contracts, completed by those ``found``. One row per payment, others stay as they are."""
     new = found.where(F.col("subscription_id").isNotNull()).select("payment_id", F.col("subscription_id").alias("found"))
-    return links.join(new, "payment_id", "full").select("payment_id", F.coalesce("found", "subscription_id").alias("subscription_id"))
+    return links.join(shuffled(new), "payment_id", "full").select("payment_id", F.coalesce("found", "subscription_id").alias("subscription_id"))
 
 
 def arrears(subscriptions: DataFrame, payments: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:

@@ -1,6 +1,7 @@
 """Revenue movements and remaining value on contracts made up for the tests, worked out by hand."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -53,3 +54,19 @@ def test_payments_find_their_contract(spark):
     assert {tuple(r) for r in found.collect()} == {(1, None, 2), (2, 0, 1), (3, None, 0), (5, None, 0)}
     # Payment 4 keeps the contract it has, although another one fits better.
     assert {tuple(r) for r in contracts.with_found_contracts(links, found).collect()} == {(2, 0), (3, 77), (4, 0)}
+
+
+def test_billing_dates_are_never_broadcast(spark):
+    """Few contracts have many billing dates, so the size of the contracts says little about them."""
+    rows = subscriptions(spark, (1, "2024-01-31", None, 10))
+    payments = spark.createDataFrame([(1, 1, d("2024-02-29"), Decimal(10))], "payment_id long, customer_id long, payment_date date, amount decimal(10,2)")
+    links = spark.createDataFrame([(2, None)], "payment_id long, subscription_id long")
+    # Scans of files have a size, unlike rows made up for the test.
+    folder = tempfile.mkdtemp(prefix="churnwise-run-")
+    for name, table in (("rows", rows), ("payments", payments), ("links", links)):
+        table.write.parquet(f"{folder}/{name}")
+    stored = [spark.read.parquet(f"{folder}/{name}") for name in ("rows", "payments", "links")]
+    found = contracts.contracts_of_unassigned(*stored, dt.date(2024, 5, 1))
+    assert [tuple(r) for r in found.collect()] == [(1, 0, 1)]
+    for result in (found, contracts.with_found_contracts(stored[2], found)):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
