@@ -2,8 +2,8 @@
 
 Parquet tables cannot enforce NOT NULL, keys, foreign keys or CHECK rules, so each rule is a
 query. Row-level rules (NULLs, ranges, categories, widths, dates) are narrow filters evaluated in
-one scan per table. Key rules aggregate first: duplicate keys are counted with map-side partial
-aggregation, and foreign keys are checked on the distinct child keys, so only the few orphan
+one scan per table. Key rules aggregate first: duplicate keys are counted after rows are dealt out
+by key, and foreign keys are checked on the distinct child keys, so only the few orphan
 keys travel back to the child rows (broadcast when a count shows they are few).
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.dates import lit_date
 from churnwise.functions.joins import join_checked
+from churnwise.functions.spread import spread
 from churnwise.functions.text import normalized_email
 from churnwise.operators.oracle import sql_list
 from churnwise.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, RANGES, UNIQUE_KEYS, WIDTHS, WAREHOUSE_TABLES, key_column
@@ -160,7 +161,8 @@ def repeated_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    return df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(
+    # Keys hardly repeat, so counting them in the scan would hold nearly all of them and save nothing.
+    return spread(df.where(present).select(*cols), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(
         F.col("occurrences") > 1
     )
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from churnwise.operators import quality
 from churnwise.functions.dates import expand_monthly, shift_months, whole_months
 from churnwise.functions.numeric import round_ratio
 from churnwise.functions.positions import with_global_position
@@ -109,3 +110,11 @@ def test_checked_join_falls_back_to_a_shuffle_join_beyond_the_limit(spark):
         assert small.count() == large.count() == 715
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_are_counted_in_even_shares(spark):
+    """However small the keys are, no task counts more than its share of them."""
+    rows = spark.range(4000).select((F.col("id") % 3999).alias("k"))
+    counted = quality.repeated_keys(rows, ["k"])
+    assert counted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in counted.collect()] == [(0, 2)]
