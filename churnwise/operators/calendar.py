@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.dates import calendar_months, expand_monthly, lit_date, month_start, shift_months
+from churnwise.functions.joins import shuffled
 from churnwise.functions.numeric import pct
+from churnwise.functions.spread import spread
 from churnwise.operators.oracle import sql_pct
 
 USAGE_WINDOW_MONTHS = 12
@@ -51,19 +53,16 @@ def usage_calendar(subscriptions: DataFrame, as_of: dt.date, months: int = USAGE
 
 
 def missing_usage_months(subscriptions: DataFrame, usage: DataFrame, as_of: dt.date) -> DataFrame:
-    """Customer months where a live subscription expected usage but no usage row arrived."""
-    expected = (
-        usage_calendar(subscriptions, as_of)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", month_start(F.col("expected_date")).alias("usage_month"))
-        .agg(F.count(F.lit(1)).alias("expected_subscriptions"))
-    )
-    seen = (
-        usage.where(F.col("customer_id").isNotNull())
-        .select("customer_id", month_start(F.col("record_date")).alias("usage_month"))
-        .distinct()
-    )
-    return expected.join(seen, ["customer_id", "usage_month"], "left_anti")
+    """Customer months where a live subscription expected usage but no usage row arrived.
+
+    Both sides are dealt out by customer and month, so each task counts and compares an even share of them.
+    """
+    keys = ["customer_id", "usage_month"]
+    due = usage_calendar(subscriptions, as_of).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_start(F.col("expected_date")).alias("usage_month"))
+    expected = spread(due, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("expected_subscriptions"))
+    seen = usage.where(F.col("customer_id").isNotNull()).select("customer_id", month_start(F.col("record_date")).alias("usage_month"))
+    return expected.join(shuffled(spread(seen, *keys).distinct()), keys, "left_anti")
 
 
 def payment_reconciliation(subscriptions: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:

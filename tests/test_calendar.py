@@ -76,3 +76,12 @@ def test_cohort_retention(spark, people):
             kept = sum(1 for c in members if c is None or month_of(c) > m)
             expect[(cohort, k)] = (len(members), kept)
     assert got == expect
+
+
+def test_missing_months_are_compared_in_even_shares(spark):
+    """However few months are expected, no task compares more than its share of them."""
+    subs = conform(spark.createDataFrame([(1, 7, dt.date(2026, 8, 5))], "subscription_id long, customer_id long, start_date date"), "subscriptions")
+    usage = conform(spark.createDataFrame([(1, 7, dt.date(2026, 8, 20))], "metric_id long, customer_id long, record_date date"), "usage_metrics")
+    missing = calendar.missing_usage_months(subs, usage, AS_OF)
+    assert missing.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in missing.collect()] == [(7, dt.date(2026, 9, 1), 1)]
