@@ -19,10 +19,10 @@ def pinned(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder.
 
     Later stages read the files, so row numbers stay fixed and nothing before them is computed
-    again when an executor is lost.
+    again when an executor is lost. Spark takes their size from the files. A checkpoint would hand on its estimate
+    instead, which every join multiplies: over many rounds it becomes a number that fills the driver's memory.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return table_of(df.sparkSession, df, "step")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
