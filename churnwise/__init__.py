@@ -6,4 +6,4 @@ validated loads, streaming ingestion, and MLlib churn models. Every job is a fun
 DataFrames to a DataFrame; the `plans` package wires them to Parquet tables on disk.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -20,13 +20,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from churnwise.functions.joins import shuffled
+from churnwise.functions.spread import spread
 from churnwise.operators.loading import row_rules, with_orphan_flag
 from churnwise.operators.risk import features_from_metrics, recent_cutoff
 from churnwise.schemas import SCHEMAS
 from churnwise.sources.sinks import path_exists, replace_batch, replace_partition
 from churnwise.sources.tables import stream_source_path
-from churnwise.streaming.live import BATCH, add_batch, compact, live_table_report, read_live, stored_rows
+from churnwise.streaming.live import BATCH, add_batch, compact, live_table_report, read_before, read_live, stored_rows
 
 
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,8 +57,8 @@ def _keyed_updates(df: DataFrame, path: str, checkpoint: str):
             .outputMode("update").trigger(availableNow=True).start())
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current table behind a per-key update log: each key's row from its latest batch.
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema=None, before: int | None = None) -> DataFrame:
+    """The current table behind a per-key update log: each key's row from its latest batch, or the latest one ``before`` a batch.
 
     Reading groups the whole log by key; a periodic rewrite of the log into one batch (for
     example with ``compact_updates``) keeps that cost proportional to the number of keys.
@@ -64,7 +67,9 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema=None)
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = (spark.read if schema is None else spark.read.schema(StructType([*schema.fields]).add(BATCH, "long"))).parquet(path)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -84,25 +89,38 @@ def _rejections(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _screened(feed: DataFrame, customers: DataFrame, rules: list[tuple[str, Column]], accept, out: str, table: str, checkpoint: str) -> None:
-    """Screen each micro-batch once: what ``accept`` makes of the good rows goes to the live table, the rest to the quarantine.
+    """Screen each micro-batch: what ``accept(rows, batch_id)`` makes of the good rows goes to the live table, the rest to the quarantine.
 
-    Only the batch's distinct customers are looked up, so a customer with many rows is no burden.
+    Only the batch's distinct customers are looked up, so a customer with many rows is no burden. The quarantine keeps equal
+    rows of a batch once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            known = with_orphan_flag(batch, "customer_id", customers, "customer_id", "_no_customer")
-            checked = known.withColumn("reject_rules", _rejections([*rules, ("references:customer_id", F.col("_no_customer"))]))
-            good = F.size("reject_rules") == 0
-            add_batch(accept(checked.where(good)).select(*SCHEMAS[table].fieldNames()), f"{out}/{table}", batch_id)
-            replace_batch(checked.where(~good).select(*SCHEMAS[table].fieldNames(), "reject_rules"), f"{out}/quarantine", BATCH, str(batch_id))
-        finally:
-            batch.unpersist()
+        known = with_orphan_flag(batch, "customer_id", customers, "customer_id", "_no_customer")
+        checked = known.withColumn("reject_rules", _rejections([*rules, ("references:customer_id", F.col("_no_customer"))]))
+        good = F.size("reject_rules") == 0
+        add_batch(accept(checked.where(good), batch_id).select(*SCHEMAS[table].fieldNames()), f"{out}/{table}", batch_id)
+        bad = checked.where(~good).select(*SCHEMAS[table].fieldNames(), "reject_rules").distinct()
+        replace_batch(bad, f"{out}/quarantine", BATCH, str(batch_id))
 
     run_to_end(feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{table}")
                .trigger(availableNow=True).start())
 
 
+def new_payments(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """One row for each payment_id of a batch that no earlier batch of the live table at ``path`` holds.
+
+    The stored ids are all that has to be remembered, so nothing but files grows with the feed.
+    """
+    values = [c for c in SCHEMAS["payments"].fieldNames() if c != "payment_id"]
+    once = (spread(rows, "payment_id").groupBy("payment_id").agg(F.min(F.struct(*values)).alias("_first"))
+            .select("payment_id", "_first.*"))
+    stored = read_before(rows.sparkSession, path, SCHEMAS["payments"], batch_id)
+    if stored is None:
+        return once
+    seen = stored.select(F.col("payment_id").alias("_seen"))
+    return once.join(shuffled(seen), F.col("payment_id").eqNullSafe(F.col("_seen")), "left_anti")
+
+
 def first_usage(rows: DataFrame) -> DataFrame:
     """One usage row per customer and date: that with the smallest metric_id."""
     values = [c for c in SCHEMAS["usage_metrics"].fieldNames() if c not in ("customer_id", "record_date")]
@@ -115,13 +133,10 @@ def ingest_payments(spark: SparkSession, source: str, customers: DataFrame, out:
     """Accepted payments stored once per payment_id in the live table ``payments``, rejected ones in a quarantine.
 
     Accepted: id, date and amount present; customer NULL or known; status NULL or in the list.
-    Repeated deliveries are dropped by streaming de-duplication on payment_id, whose state
-    remembers every id seen, however far apart the copies arrive. Rows without an id are never copies.
+    Repeated deliveries are dropped, however far apart they arrive: each batch is compared with the ids stored before it.
     """
-    feed = read_feed(spark, "payments", source, files_per_batch)
-    unnamed = F.when(F.col("payment_id").isNull(), F.xxhash64(*SCHEMAS["payments"].fieldNames()))
-    once = feed.withColumn("_unnamed", unnamed).dropDuplicates(["payment_id", "_unnamed"]).drop("_unnamed")
-    _screened(once, customers, row_rules("payments"), lambda rows: rows, out, "payments", checkpoint)
+    _screened(read_feed(spark, "payments", source, files_per_batch), customers, row_rules("payments"),
+              lambda rows, batch_id: new_payments(rows, f"{out}/payments", batch_id), out, "payments", checkpoint)
     return read_live(spark, f"{out}/payments", SCHEMAS["payments"])
 
 
@@ -132,8 +147,8 @@ def ingest_usage(spark: SparkSession, source: str, customers: DataFrame, out: st
 
     Each batch keeps its own first rows, and readers take the first of those, so the stream needs no state.
     """
-    _screened(read_feed(spark, "usage_metrics", source, files_per_batch), customers, row_rules("usage_metrics"), first_usage,
-              out, "usage_metrics", checkpoint)
+    _screened(read_feed(spark, "usage_metrics", source, files_per_batch), customers, row_rules("usage_metrics"),
+              lambda rows, batch_id: first_usage(rows), out, "usage_metrics", checkpoint)
     return read_live(spark, f"{out}/usage_metrics", SCHEMAS["usage_metrics"], first_usage)
 
 

@@ -51,6 +51,18 @@ def read_live(spark: SparkSession, path: str, schema: StructType, merge: Merge |
     return merge(rows).select(*schema.fieldNames()) if merge else rows
 
 
+def read_before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """The stored rows of all batches before ``batch_id``, or None when there are no such batches.
+
+    A batch that is replayed does not see what its interrupted run left.
+    """
+    version, held = _base(spark, path)
+    if not version and batch_id == 0:
+        return None
+    rows = _newer(spark, path, schema, held).where(F.col(BATCH) < batch_id).drop(BATCH)
+    return spark.read.schema(schema).parquet(f"{version}/rows").unionByName(rows) if version else rows
+
+
 def compact(spark: SparkSession, path: str, schema: StructType, merge: Merge | None = None) -> None:
     """Write all visible rows as a new base, publish it, and empty the folders that it stands for.
 

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result for any split into files and across restarts."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +116,23 @@ def test_compactions_between_files_change_nothing(spark, small_dir, scratch_dir,
     report = {row.table_name: (row.visible_rows, row.stored_rows) for row in ingest.compact_ingested(spark, out).collect()}
     # The base that was never published takes up space, too.
     assert {table: seen for table, (seen, _) in report.items()} == visible
+
+
+@pytest.mark.parametrize("name", ["payments"])
+def test_payments_are_remembered_as_files_only(spark, scratch_dir, name):
+    """Copies arrive batches apart, and no operator keeps the ids in memory."""
+    out, ck, landing = (os.path.join(scratch_dir, part) for part in ("tables", "checkpoint", "landing"))
+    customers = spark.createDataFrame([(1,)], "customer_id long")
+    # Made-up deliveries: payment 1 comes three times, twice in one file.
+    for ids in ([1, 1, 2], [3], [1, 4]):
+        rows = [(i, 1, dt.date(2026, 1, i), Decimal(i), "Success", None) for i in ids]
+        spark.createDataFrame(rows, SCHEMAS["payments"]).coalesce(1).write.mode("append").parquet(landing)
+        if name == "payments":
+            result = ingest.ingest_payments(spark, landing, customers, out, ck, 1)
+        else:
+            result = ingest.payment_status_totals(spark, landing, out, ck, 1)
+    if name == "payments":
+        assert sorted(row.payment_id for row in result.collect()) == [1, 2, 3, 4]
+    else:
+        assert [tuple(row) for row in result.collect()] == [("Success", 4, Decimal("10.00"))]
+    assert not [folder for folder, _, _ in os.walk(ck) if os.path.basename(folder) == "state"]
