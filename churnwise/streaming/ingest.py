@@ -164,12 +164,25 @@ def compact_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 def payment_status_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Running distinct payments and amounts per status; each payment_id counts once."""
-    feed = read_feed(spark, "payments", source, files_per_batch)
-    totals = feed.dropDuplicates(["payment_id"]).groupBy("payment_status").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
-    run_to_end(_keyed_updates(totals, f"{out}/status_updates", f"{checkpoint}/status"))
-    return latest_per_key(spark, f"{out}/status_updates", ["payment_status"], totals.schema)
+    """Running distinct payments and amounts per status; each payment_id counts once.
+
+    Each batch stores the payments that it is the first to bring, and adds them to the totals of the batches before it.
+    """
+    counted, updates = f"{out}/counted_payments", f"{out}/status_updates"
+    schema = StructType.fromDDL("payment_status string, payments long, total_amount decimal(20,2)")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_batch(new_payments(batch, counted, batch_id), counted, batch_id)
+        added = spark.read.schema(SCHEMAS["payments"]).parquet(f"{counted}/log/{BATCH}={batch_id}").groupBy("payment_status").agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+        totals = latest_per_key(spark, updates, ["payment_status"], schema, before=batch_id).unionByName(added)
+        totals = totals.groupBy("payment_status").agg(
+            F.sum("payments").alias("payments"), F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
+        replace_batch(totals, updates, BATCH, str(batch_id))
+
+    run_to_end(read_feed(spark, "payments", source, files_per_batch).writeStream.foreachBatch(write)
+               .option("checkpointLocation", f"{checkpoint}/status").trigger(availableNow=True).start())
+    return latest_per_key(spark, updates, ["payment_status"], schema)
 
 
 def daily_usage_totals(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -118,7 +118,7 @@ def test_compactions_between_files_change_nothing(spark, small_dir, scratch_dir,
     assert {table: seen for table, (seen, _) in report.items()} == visible
 
 
-@pytest.mark.parametrize("name", ["payments"])
+@pytest.mark.parametrize("name", ["payments", "status"])
 def test_payments_are_remembered_as_files_only(spark, scratch_dir, name):
     """Copies arrive batches apart, and no operator keeps the ids in memory."""
     out, ck, landing = (os.path.join(scratch_dir, part) for part in ("tables", "checkpoint", "landing"))
