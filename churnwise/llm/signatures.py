@@ -23,19 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.similar import SetComparison, links_within, profile, shared_lists, shingle_sets, with_components
-from churnwise.llm.tables import pinned, read, table_of
+from churnwise.llm.similar import SHORT_PROFILE, SetComparison, by_cell, links_within, meeting_pairs, profile, shared_lists, shingle_sets, with_components
+from churnwise.llm.tables import read, table_of
 from churnwise.llm.texts import flat, mixed, slices
 
 PLACES, CHUNKS = 64, 12
-# Members of a list that are compared with each other in one go, postings in one task, and pairs looked at at once.
-BLOCK, TASK_ROWS, PAIRS = 2_000, 50_000, 200_000
-# Profiles of up to so many bytes go along with a set into every list that it is in. Longer ones are compared once pairs are known.
-SHORT_PROFILE = 1_024
+# Members of a list that are compared with each other in one go, and pairs looked at at once.
+BLOCK, PAIRS = 2_000, 200_000
 MOST_ERRORS = 2 * CHUNKS - 1
 _FACTORS = np.random.default_rng(20240611).integers(0, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -85,71 +82,31 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, size long, one long, two long, signature binary, profile binary, marks array<long>")
 
 
-def most_shared_each(profiles: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The most shingles that the two sets of each pair can share, from pairs of positions in ``profiles``."""
-    lengths = np.array([len(own or b"") for own in profiles])
-    parts, most = np.minimum(lengths[a], lengths[b]), np.empty(len(a), np.int64)
-    for width in np.unique(parts):
-        pairs = np.flatnonzero(parts == width)
-        members, places = np.unique(np.stack([a[pairs], b[pairs]]), return_inverse=True)
-        table = np.stack([np.frombuffer(profiles[k], np.uint8).reshape(-1, width).sum(0, dtype=np.uint16) for k in members])
-        one, other = places.reshape(2, -1)
-        for low in range(0, len(pairs), step := max(1, (1 << 23) // int(width))):
-            own = slice(low, low + step)
-            most[pairs[own]] = np.minimum(table[one[own]], table[other[own]]).sum(1, dtype=np.int64)
-    return most
-
-
 def near_pairs(rows: pa.Table, percent: int) -> pa.Table:
     """Pairs (a, b) that may be similar, from postings (cell, block, id, size, component, signature, profile).
 
     Their signatures are near, and their profiles, where both have one, do not rule them out.
-
-    Pairs lie in the same cell, in different components, and in different blocks if the cell has two.
     """
-    rows = rows.take(pc.sort_indices(rows, [("cell", "ascending"), ("id", "ascending")])).combine_chunks()
-    cell, block, size = (rows[name].to_numpy() for name in ("cell", "block", "size"))
-    component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    rows = by_cell(rows)
     signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
-    profiles = rows["profile"].to_pylist()
-    profiled = np.array([own is not None for own in profiles])
-    ends = np.searchsorted(cell, cell, "right")
-    first_block, last_block = np.minimum.reduceat(block, starts := np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))), np.maximum.reduceat(block, starts)
-    two = np.repeat(first_block != last_block, np.diff(np.append(starts, len(cell))))
-    partners = ends - np.arange(len(cell)) - 1
-    bounds, low, found = np.append(0, np.cumsum(partners)), 0, []
-    while low < len(cell):
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PAIRS, "right")) - 1)
-        a = np.repeat(np.arange(low, high), partners[low:high])
-        b = a + 1 + np.arange(len(a)) - np.repeat(bounds[low:high] - bounds[low], partners[low:high])
-        few, many = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-        open_ = (component[a] != component[b]) & (100 * few >= percent * many) & (~two[a] | (block[a] != block[b]))
-        a, b = a[open_], b[open_]
-        near = (signed[a] != signed[b]).sum(1) <= MOST_ERRORS
-        a, b = a[near], b[near]
-        known = np.flatnonzero(profiled[a] & profiled[b])
-        most, alike = most_shared_each(profiles, a[known], b[known]), np.ones(len(a), bool)
-        alike[known] = 100 * most >= percent * (size[a[known]] + size[b[known]] - most)
-        found.append(np.stack([a[alike], b[alike]]))
-        low = high
-    a, b = np.concatenate(found, axis=1)
-    # Sets that share many lists are named once.
-    names = rows["id"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    once = np.unique(names[a] * len(names) + names[b], return_index=True)[1]
-    a, b = a[once], b[once]
-    return pa.table([rows["id"].take(pa.array(a)), rows["id"].take(pa.array(b))], ["a", "b"])
+    if "reach" not in rows.column_names:
+        rows = rows.append_column("reach", rows["size"])
+    return meeting_pairs(rows, percent, PAIRS, lambda a, b: (signed[a] != signed[b]).sum(1) <= MOST_ERRORS)
 
 
 class SignatureComparison(SetComparison):
     """Exact comparison of the sets whose signatures (id, signature) are near each other."""
 
-    # Signatures tell so much faster that no list needs further rounds.
-    few_pairs = 1 << 62
+    find_pairs = staticmethod(near_pairs)
 
     def __init__(self, docs: DataFrame, classes: DataFrame, words: int, percent: int):
         super().__init__(docs, classes, words, percent)
+        self.signatures = classes.select("id", "signature")
         short = F.when(F.length("profile") <= SHORT_PROFILE, F.col("profile")).alias("profile")
-        self.signatures, self.carried = classes.select("id", "signature"), classes.select("id", "signature", short)
+        self.carried = classes.select("id", "signature", short)
+
+    def block(self) -> int:
+        return BLOCK
 
     def possible(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose signatures differ in few enough places, and whose profiles do not rule them out."""
@@ -161,22 +118,6 @@ class SignatureComparison(SetComparison):
         a, b = (self.signatures.select(F.col("id").alias(own), F.col("signature").alias(f"of_{own}")) for own in "ab")
         return super().possible(pairs.join(a, "a").join(b, "b").where(F.arrow_udf(near, "boolean")("of_a", "of_b")).select("a", "b"))
 
-    def left_over(self, lists: DataFrame) -> DataFrame:
-        """The pairs (a, b) of lists (mark, id, size, component) whose components differ and that may be similar.
-
-        Long lists are dealt out in blocks: each pair of blocks is a cell, and many cells make a task.
-        """
-        percent = self.percent
-        blocks = lists.groupBy("mark").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-        own = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-        dealt = pinned(lists.join(blocks, "mark").select("mark", "id", "size", "component", own, "blocks").select("*", other).select(
-            F.xxhash64("mark", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "id", "size", "component"))
-        tasks = 1 + dealt.count() // TASK_ROWS
-        kind = dealt.schema["id"].dataType.simpleString()
-        return (dealt.join(self.carried, "id").groupBy(F.pmod("cell", F.lit(tasks)))
-                .applyInArrow(lambda rows: near_pairs(rows, percent), f"a {kind}, b {kind}"))
-
 
 def signature_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      words: int = 5, percent: int = 80) -> DataFrame:

@@ -15,13 +15,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def pinned(df: DataFrame) -> DataFrame:
+# Rows of a small step that one task writes.
+TASK_ROWS = 50_000
+
+
+def pinned(df: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder.
 
     Later stages read the files, so row numbers stay fixed and nothing before them is computed
     again when an executor is lost. Spark takes their size from the files. A checkpoint would hand on its estimate
     instead, which every join multiplies: over many rounds it becomes a number that fills the driver's memory.
+
+    A step that has at most ``most_rows`` rows is written by no more tasks than these need. Otherwise each small step would
+    start a task for every shuffle partition, and so would each step that reads it.
     """
+    if most_rows is not None:
+        df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, most_rows // TASK_ROWS))
     return table_of(df.sparkSession, df, "step")
 
 
