@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.dates import expand_monthly, shift_months, whole_months
 from churnwise.functions.numeric import round_ratio
 from churnwise.functions.positions import with_global_position
+from churnwise.functions.spread import LEAST_FIT_TASKS, in_fit_shares
 from churnwise.operators import quality
 
 
@@ -118,3 +119,17 @@ def test_keys_are_counted_in_even_shares(spark):
     counted = quality.repeated_keys(rows, ["k"])
     assert counted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [tuple(r) for r in counted.collect()] == [(0, 2)]
+
+
+def test_tasks_of_a_fit_follow_its_rows(spark):
+    """More shuffle partitions mean neither more tasks in each pass of a fit nor another order."""
+    rows = spark.range(3_000).withColumnRenamed("id", "customer_id")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (40, 300):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(in_fit_shares(rows.repartition(partitions), "customer_id").rdd.glom().map(lambda part: [r[0] for r in part]).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == LEAST_FIT_TASKS
+    assert sorted(k for part in found[0] for k in part) == list(range(3_000))
