@@ -109,16 +109,16 @@ def _screened(feed: DataFrame, customers: DataFrame, rules: list[tuple[str, Colu
 def new_payments(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """One row for each payment_id of a batch that no earlier batch of the live table at ``path`` holds.
 
-    The stored ids are all that has to be remembered, so nothing but files grows with the feed.
+    The stored ids are all that has to be remembered, so nothing but files grows with the feed. Missing ids count as equal. They are
+    told apart by a key of their own, so that the rows are shuffled and sorted once, for the first rows and for the look-up.
     """
     values = [c for c in SCHEMAS["payments"].fieldNames() if c != "payment_id"]
-    once = (spread(rows, "payment_id").groupBy("payment_id").agg(F.min(F.struct(*values)).alias("_first"))
-            .select("payment_id", "_first.*"))
+    keys = {"_id": F.coalesce("payment_id", F.lit(0)), "_missing": F.col("payment_id").isNull()}
+    once = spread(rows.withColumns(keys), *keys).groupBy(*keys).agg(F.min(F.struct(*values)).alias("_first"))
     stored = read_before(rows.sparkSession, path, SCHEMAS["payments"], batch_id)
-    if stored is None:
-        return once
-    seen = stored.select(F.col("payment_id").alias("_seen"))
-    return once.join(shuffled(seen), F.col("payment_id").eqNullSafe(F.col("_seen")), "left_anti")
+    if stored is not None:
+        once = once.join(shuffled(stored.select(*[key.alias(name) for name, key in keys.items()])), [*keys], "left_anti")
+    return once.select(F.when(~F.col("_missing"), F.col("_id")).alias("payment_id"), "_first.*")
 
 
 def first_usage(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ compaction that stops halfway changes nothing for them, and batches that arrive
 A batch that is replayed after it went into a base is not read twice.
 
 ``merge`` brings rows of several batches together; it must give the same rows again when it is applied to its
-own result. Without it, batches never overlap.
+own result. Without it, batches never overlap. A base is merged already, so as long as no batch follows it, readers take it as it is.
 """
 
 from __future__ import annotations
@@ -38,16 +38,30 @@ def _base(spark: SparkSession, path: str) -> tuple[str | None, int]:
 def _newer(spark: SparkSession, path: str, schema: StructType, held: int) -> DataFrame:
     dated = StructType([*schema.fields]).add(BATCH, "long")
     if not path_exists(spark, f"{path}/log"):
-        return spark.createDataFrame([], dated)
+        return _no_rows(spark, dated)
     return spark.read.schema(dated).parquet(f"{path}/log").where(F.col(BATCH) > held)
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which Spark knows to be empty: it needs no task for each core."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _batches(rows: DataFrame) -> list[int]:
+    """The batches that have rows, in order."""
+    return sorted(row[0] for row in rows.select(BATCH).distinct().collect())
+
+
 def read_live(spark: SparkSession, path: str, schema: StructType, merge: Merge | None = None) -> DataFrame:
     """The rows that a reader sees now."""
     version, held = _base(spark, path)
-    rows = _newer(spark, path, schema, held).drop(BATCH)
+    newer = _newer(spark, path, schema, held)
+    rows = newer.drop(BATCH)
     if version:
-        rows = spark.read.schema(schema).parquet(f"{version}/rows").unionByName(rows)
+        base = spark.read.schema(schema).parquet(f"{version}/rows")
+        if not _batches(newer):
+            return base
+        rows = base.unionByName(rows)
     return merge(rows).select(*schema.fieldNames()) if merge else rows
 
 
@@ -70,7 +84,7 @@ def compact(spark: SparkSession, path: str, schema: StructType, merge: Merge | N
     before should have finished by then, so compact between runs of long reports.
     """
     old, held = _base(spark, path)
-    batches = sorted(row[0] for row in _newer(spark, path, schema, -1).select(BATCH).distinct().collect())
+    batches = _batches(_newer(spark, path, schema, -1))
     if batches and batches[-1] > held:
         last, rows = batches[-1], _newer(spark, path, schema, held)
         # Batches that arrive from now on stay in the log.
@@ -81,11 +95,11 @@ def compact(spark: SparkSession, path: str, schema: StructType, merge: Merge | N
         (merge(rows) if merge else rows).select(*schema.fieldNames()).write.parquet(f"{version}/rows")
         publish_version(spark, version, last)
         if old:
-            write_table(spark.createDataFrame([], schema), f"{old}/rows")
+            write_table(_no_rows(spark, schema), f"{old}/rows")
         held = last
     for batch_id in batches:
         if batch_id <= held:
-            add_batch(spark.createDataFrame([], schema), path, batch_id)
+            add_batch(_no_rows(spark, schema), path, batch_id)
 
 
 def stored_rows(spark: SparkSession, path: str) -> int:

@@ -136,3 +136,33 @@ def test_payments_are_remembered_as_files_only(spark, scratch_dir, name):
     else:
         assert [tuple(row) for row in result.collect()] == [("Success", 4, Decimal("10.00"))]
     assert not [folder for folder, _, _ in os.walk(ck) if os.path.basename(folder) == "state"]
+
+
+def test_compacted_rows_are_read_as_they_are(spark, scratch_dir):
+    """Only batches that follow a compaction make readers merge again."""
+    def add(batch_id, *metrics):
+        rows = [(metric, 1, dt.date(2026, 1, day), None, None, None, None, None, None) for metric, day in metrics]
+        live.add_batch(spark.createDataFrame(rows, SCHEMAS["usage_metrics"]), scratch_dir, batch_id)
+
+    def seen():
+        rows = live.read_live(spark, scratch_dir, SCHEMAS["usage_metrics"], ingest.first_usage)
+        return sorted(row.metric_id for row in rows.collect()), "Exchange" in rows._jdf.queryExecution().toString()
+
+    add(0, (5, 1), (6, 2))
+    add(1, (3, 1))
+    assert seen() == ([3, 6], True)
+    live.compact(spark, scratch_dir, SCHEMAS["usage_metrics"], ingest.first_usage)
+    assert seen() == ([3, 6], False) and live.stored_rows(spark, scratch_dir) == 2
+    add(2, (4, 2), (7, 3))
+    assert seen() == ([3, 4, 7], True)
+
+
+def test_stored_payments_are_looked_up_without_another_shuffle(spark, scratch_dir):
+    def batch(*ids):
+        return spark.createDataFrame([(i, 1, dt.date(2026, 1, 1), Decimal(1), "Success", None) for i in ids], SCHEMAS["payments"])
+
+    live.add_batch(ingest.new_payments(batch(None, 1, 1), scratch_dir, 0), scratch_dir, 0)
+    new = ingest.new_payments(batch(None, None, 0, 1, 2), scratch_dir, 1)
+    assert sorted(row.payment_id for row in new.collect()) == [0, 2]
+    # One shuffle of the arriving rows and one of the stored ids.
+    assert new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
