@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.joins import join_checked
 from churnwise.llm import language, packing, quality, secrets, similar
-from churnwise.llm.tables import pinned, read, table_of
+from churnwise.llm.tables import pinned, read, small_batches, table_of
 
 # Texts below this quality go. It is under the even odds of 0.5, so that doubtful ones stay.
 LEAST_QUALITY = 0.25
@@ -74,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a data folder; each result is written before the next stage reads it."""
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = table_of(spark, stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = table_of(spark, stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
     return docs
